@@ -122,7 +122,7 @@ def type_matches(v: Column, name: str, json_type: str) -> Column:
     return t.isNull() | (t == "VOID") | good
 
 
-def error_class(value: Column | str, schema: dict[str, str] | None) -> Column:
+def error_class(value: Column | str, schema: dict[str, str] | None, obj: Column | None = None) -> Column:
     """Error class of a record value against a payload schema.
 
     'null_value', 'invalid_utf8', 'malformed_json' (not exactly one JSON
@@ -131,7 +131,7 @@ def error_class(value: Column | str, schema: dict[str, str] | None) -> Column:
     """
     b = _c(value)
     text = b.cast("string")
-    obj = json_object(text)
+    obj = json_object(text) if obj is None else obj
     mismatch = F.lit(False)
     for name, jt in (schema or {}).items():
         mismatch = mismatch | ~type_matches(obj, name, jt)

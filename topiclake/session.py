@@ -16,6 +16,8 @@ SESSION_DEFAULTS = {
     # producers' own parsers do.
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # A metric line naming one label twice keeps the last value.
+    "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
 }
 
 
@@ -26,7 +28,7 @@ def build_session(master: str | None = None, app: str = "topiclake",
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
-    builder = builder.config("spark.ui.enabled", "false")
+    builder = builder.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
     for k, v in SESSION_DEFAULTS.items():
         builder = builder.config(k, v)
     if shuffle_partitions:
