@@ -180,3 +180,83 @@ def merge_positions(state: DataFrame | None, fresh: DataFrame) -> DataFrame:
     return j.select(*GROUP_PARTITION, pick("position"), pick("committed_at"), pick("member_id"),
                     (F.coalesce(F.col("s.commits"), F.lit(0)) + F.coalesce(F.col("f.commits"), F.lit(0))).alias("commits"),
                     pick("_order"))
+
+
+class PositionsTable:
+    """Current committed positions, merged commit batch by commit batch.
+
+    Rows live in hash buckets of (group, topic, partition); a merge rewrites
+    only the buckets its commits touch.  A ledger of applied commit rows
+    makes a repeated batch change nothing.
+    """
+
+    BUCKETS = 16
+
+    def __init__(self, spark, path: str):
+        self.spark, self.path = spark, path.rstrip("/")
+
+    def _read(self, sub: str, ddl: str | None = None):
+        from topiclake.sources.tables import path_exists
+        p = f"{self.path}/{sub}"
+        if not path_exists(self.spark, p):
+            return None
+        return (self.spark.read.schema(ddl) if ddl else self.spark.read).parquet(p)
+
+    def apply(self, commits: DataFrame) -> None:
+        from topiclake.schemas import COMMIT_DDL
+        fresh = distinct_commits(commits)
+        ledger = self._read("ledger", COMMIT_DDL)
+        if ledger is not None:
+            cond = F.lit(True)
+            for c in ledger.columns:
+                cond = cond & fresh[c].eqNullSafe(ledger[c])
+            fresh = fresh.join(ledger, cond, "left_anti")
+        fresh = fresh.checkpoint()
+        fresh.write.mode("append").parquet(f"{self.path}/ledger")
+        bucket = F.pmod(F.xxhash64(*GROUP_PARTITION), F.lit(self.BUCKETS)).cast("int")
+        new = positions_from_commits(fresh).withColumn("_bucket", bucket)
+        old = self._read("rows")
+        if old is not None:
+            old = old.join(new.select("_bucket").distinct(), "_bucket", "left_semi")
+            merged = merge_positions(old.drop("_bucket"), new.drop("_bucket")).withColumn("_bucket", bucket)
+        else:
+            merged = new
+        merged = merged.checkpoint()
+        merged.write.mode("overwrite").partitionBy("_bucket").parquet(f"{self.path}/rows")
+
+    def current(self) -> DataFrame:
+        return self._read("rows").select(*GROUP_PARTITION, "position", "committed_at", "member_id", "commits")
+
+
+# Reference SQL (DuckDB dialect) for the commit reports; the tests compare.
+CONSUMER_LAG_SQL = """
+WITH c AS (SELECT DISTINCT * FROM group_commits),
+l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY group_id, topic, "partition"
+                                                  ORDER BY committed_at DESC, next_offset DESC) AS rn FROM c)
+      WHERE rn = 1)
+SELECT l.group_id, l.topic, l."partition", l.next_offset AS position, l.committed_at AS last_commit_at,
+       coalesce((SELECT max("offset") + 1 FROM topic_log t WHERE t.topic = l.topic AND t."partition" = l."partition"), 0)
+         AS end_offset,
+       (SELECT count(*) FROM topic_log t WHERE t.topic = l.topic AND t."partition" = l."partition"
+          AND (l.next_offset = -1 OR t."offset" >= l.next_offset)) AS lag
+FROM l
+"""
+
+COMMIT_REWINDS_SQL = """
+WITH c AS (SELECT DISTINCT * FROM group_commits WHERE next_offset <> -1),
+l AS (SELECT *, lag(next_offset) OVER (PARTITION BY group_id, topic, "partition"
+                                       ORDER BY committed_at, next_offset) AS prev FROM c)
+SELECT group_id, topic, "partition", committed_at, prev AS from_offset, next_offset AS to_offset,
+       prev - next_offset AS rewound
+FROM l WHERE next_offset < prev
+"""
+
+COMMIT_GAPS_SQL = """
+WITH c AS (SELECT DISTINCT * FROM group_commits),
+l AS (SELECT *, lag(committed_at) OVER w AS prev_at, lag(next_offset) OVER w AS prev_off FROM c
+      WINDOW w AS (PARTITION BY group_id, topic, "partition" ORDER BY committed_at, next_offset))
+SELECT group_id, topic, "partition", prev_at AS gap_start, committed_at AS gap_end,
+       (epoch_us(committed_at) - epoch_us(prev_at)) / 1e6 AS gap_s,
+       prev_off AS offset_before, next_offset AS offset_after
+FROM l WHERE prev_at IS NOT NULL AND (epoch_us(committed_at) - epoch_us(prev_at)) / 1e6 >= 3600
+"""

@@ -254,3 +254,77 @@ def partition_keyless(log: DataFrame, n: int = 3) -> DataFrame:
     numbered = number_rows(keyless, ["partition", "offset"], ["topic"], out="seq", chunk=chunk)
     return numbered.select("topic", "partition", "offset", "seq",
                            F.pmod(F.col("seq"), F.lit(n)).cast("int").alias("assigned"))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# what some of the reports above return; the tests compare both.
+MESSAGE_TOTALS_SQL = """
+SELECT topic, count(*) AS records, count(value) AS with_value,
+       coalesce(sum(octet_length(value)), 0) AS value_bytes, count(key) AS keyed
+FROM topic_log GROUP BY topic
+"""
+
+TOPIC_LIST_SQL = "SELECT DISTINCT topic FROM topic_log"
+
+TOPIC_DESCRIBE_SQL = """
+SELECT topic, "partition", count(*) AS records, min("offset") AS first_offset,
+       max("offset") + 1 AS end_offset, coalesce(sum(octet_length(value)), 0) AS value_bytes,
+       min("timestamp") AS first_ts, max("timestamp") AS last_ts
+FROM topic_log GROUP BY topic, "partition"
+"""
+
+RECORD_METADATA_SQL = """
+SELECT topic, "partition", "offset", "timestamp", key IS NOT NULL AS has_key,
+       octet_length(key)::INTEGER AS key_bytes, octet_length(value)::INTEGER AS value_bytes
+FROM topic_log
+"""
+
+RETRY_DEDUPE_SQL = """
+SELECT topic, "partition", min("offset") AS "offset", count(*) AS copies
+FROM topic_log GROUP BY topic, "partition", key, value, "timestamp"
+"""
+
+PARTITION_SKEW_SQL = """
+WITH per AS (
+  SELECT topic, "partition", count(*) AS n,
+         sum(coalesce(octet_length(key), 0) + coalesce(octet_length(value), 0)) AS b
+  FROM topic_log GROUP BY topic, "partition")
+SELECT topic, count(*) AS partitions, max(n) AS max_records, min(n) AS min_records,
+       sum(n) / count(*) AS mean_records, max(n) / (sum(n) / count(*)) AS skew, max(b) AS max_bytes,
+       first("partition" ORDER BY n DESC, "partition") AS hottest_partition
+FROM per GROUP BY topic
+"""
+
+OFFSET_GAPS_SQL = """
+WITH o AS (SELECT DISTINCT topic, "partition", "offset" FROM topic_log),
+l AS (SELECT *, lag("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS prev FROM o)
+SELECT topic, "partition", prev AS after_offset, "offset" AS next_offset, "offset" - prev - 1 AS missing
+FROM l WHERE prev IS NOT NULL AND "offset" > prev + 1
+UNION ALL
+SELECT topic, "partition", NULL, min("offset"), min("offset") FROM o
+GROUP BY topic, "partition" HAVING min("offset") > 0
+"""
+
+LATE_RECORDS_SQL = """
+WITH m AS (
+  SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mx
+  FROM topic_log)
+SELECT topic, "partition", "offset", "timestamp", epoch_us(mx) - epoch_us("timestamp") AS behind_us
+FROM m WHERE epoch_us(mx) - epoch_us("timestamp") > 60000000
+"""
+
+THROUGHPUT_HOURLY_SQL = """
+SELECT topic, date_trunc('hour', "timestamp") AS window_start, count(*) AS records,
+       coalesce(sum(octet_length(value)), 0) AS value_bytes, count(DISTINCT key) AS keys
+FROM topic_log GROUP BY topic, date_trunc('hour', "timestamp")
+"""
+
+HOT_KEYS_TOPK_SQL = """
+WITH k AS (SELECT topic, key, count(*) AS records FROM topic_log WHERE key IS NOT NULL GROUP BY topic, key),
+t AS (SELECT topic, count(*) AS n FROM topic_log GROUP BY topic),
+r AS (SELECT *, row_number() OVER (PARTITION BY topic ORDER BY records DESC, key) AS rank FROM k)
+SELECT r.topic, rank::INTEGER AS rank, key, records, records / n AS share
+FROM r JOIN t USING (topic) WHERE rank <= 10
+"""
+

@@ -38,7 +38,7 @@ def _jump(links: DataFrame, max_rounds: int = 64) -> DataFrame:
             F.col("a.attempt_id").alias("attempt_id"),
             F.coalesce(F.col("b.jump"), F.col("a.jump")).alias("jump"),
             (F.col("a.depth") + F.coalesce(F.col("b.depth"), F.lit(0))).alias("depth"),
-            (F.col("b.jump") == F.col("a.jump")).alias("_stable"))
+            (F.col("b.depth") == 0).alias("_stable"))
         nxt = nxt.checkpoint()
         unresolved = nxt.where(~F.col("_stable")).count()
         state = nxt.drop("_stable")

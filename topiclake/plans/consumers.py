@@ -245,3 +245,16 @@ def post_clock_skew(spark: SparkSession, folder: str) -> DataFrame:
     skew = F.unix_seconds(F.date_trunc("second", "timestamp")) - F.unix_seconds(created)
     return (posts.withColumn("skew_s", skew).where(F.col("skew_s").isNotNull() & (F.abs("skew_s") > 60))
             .select("partition", "offset", "created_at", "timestamp", F.col("skew_s").cast("bigint")))
+
+
+def commit_positions_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert the commit history into a current-positions table, in two batches and once more."""
+    commits = _commits(spark, folder)
+    table = G.PositionsTable(spark, f"{job_dir(spark, 'commit_positions')}")
+    mid = commits.select(F.unix_micros("committed_at").alias("m")).approxQuantile("m", [0.5], 0.0)
+    if mid:
+        t = F.timestamp_micros(F.lit(int(mid[0])))
+        table.apply(commits.where(F.col("committed_at") < t))
+        table.apply(commits.where(F.col("committed_at") >= t))
+    table.apply(commits)
+    return table.current()

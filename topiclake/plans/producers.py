@@ -147,3 +147,22 @@ def chat_publish(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("conv_id", "turn", "offset", "user", "message",
                       F.when(F.col("user").isNotNull() & F.col("message").isNotNull(),
                              F.concat(F.col("user"), F.lit(": "), F.col("message"))).alias("rendered"))
+
+
+def json_encode(spark: SparkSession, folder: str) -> DataFrame:
+    """Each events row as a UTF-8 JSON record value holding all its fields."""
+    ev = read_table(spark, folder, "events")
+    ts = F.date_format(F.col("ts").cast("timestamp"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+    return ev.select("event_id", J.encode_json("event_id", ts.alias("ts"), "user_id", "event_type",
+                                               "value", "props").alias("value"))
+
+
+def line_file_dedupe(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed files whose exact content repeats an earlier file."""
+    files = read_table(spark, folder, "line_files").select(
+        "file_id", "written_at", F.sha2("content", 256).alias("_h"), F.octet_length("content").alias("_n"))
+    # Files are grouped by a SHA-256 digest and the byte length of their content.
+    groups = files.groupBy("_h", "_n").agg(
+        F.min_by("file_id", F.struct("written_at", "file_id")).alias("original_file_id"),
+        F.count(F.lit(1)).alias("copies"))
+    return files.join(groups, ["_h", "_n"]).select("file_id", "original_file_id", "copies")
