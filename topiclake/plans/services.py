@@ -142,7 +142,8 @@ def shop_order_intake(spark: SparkSession, folder: str) -> DataFrame:
     decided = req.select("request_id", "received_at", skip_body.alias("_skip"), v.alias("_v"))
     decided = decided.select(
         "request_id", "received_at",
-        (F.col("_skip") | J.is_object(F.col("_v")) | J.is_array(F.col("_v"))).alias("accepted"),
+        (F.col("_skip") | F.coalesce(J.is_object(F.col("_v")) | J.is_array(F.col("_v")), F.lit(False)))
+        .alias("accepted"),
         F.when(F.col("_skip"), F.lit("{}")).otherwise(J.compact_json(F.col("_v"))).alias("_body"),
         F.when(F.col("_v").isNull(), F.lit("malformed_json")).otherwise(F.lit("not_object_or_array")).alias("_reason"))
     root = job_dir(spark, "shop_order_intake")
