@@ -53,13 +53,18 @@ def publish(store: TopicStore, rows: DataFrame, topic: str, partitions: int,
                          key.cast("binary").alias("key"), value.cast("binary").alias("value"),
                          timestamp.cast("timestamp").alias("timestamp"))
     staged = staged.withColumn("partition", placement(F.col("key"), partitions, partitioner, keyless))
+    # Rows equal in the order columns are ordered by a hash of the whole row,
+    # so the records and the receipts, computed separately, number them alike.
+    staged = staged.withColumn("_tie", F.xxhash64(*[F.col(c) for c in staged.columns]))
+    order_cols = order_cols + ["_tie"]
     ends = store.end_offsets(topic)
     start = F.lit(0).cast("bigint")
     if ends:
         lookup = F.create_map(*[x for p, e in sorted(ends.items()) for x in (F.lit(p), F.lit(e))])
         start = F.coalesce(F.element_at(lookup, F.col("partition")), F.lit(0)).cast("bigint")
     numbered = number_rows(staged, order_cols, ["partition"], out="offset", chunk=chunk, start=start)
-    numbered = numbered.withColumn("topic", F.lit(topic))
+    numbered = numbered.withColumn("topic", F.lit(topic)).drop("_tie")
+    order_cols = order_cols[:-1]
     store.append(numbered)
     path = receipts_path or f"{store.root}/receipts/{topic}-{dt.datetime.now().strftime('%Y%m%d%H%M%S%f')}"
     numbered.select(*receipt_cols, "topic", "partition", "offset").write.mode("overwrite").parquet(path)
