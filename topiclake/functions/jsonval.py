@@ -36,15 +36,27 @@ def is_valid_utf8(binary: Column | str) -> Column:
     return _is_valid(_c(binary).cast("string"))
 
 
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
+
+    Catalyst does not share repeated sub-expressions inside conditionals, so a
+    parse referenced several times would otherwise run several times.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def json_value(text: Column | str) -> Column:
     """VARIANT of the single JSON value held by ``text``; null otherwise."""
     t = _c(text)
     wrapped = F.call_function(
         "try_parse_json", F.concat(F.lit("["), t, F.lit(f',"{_SENTINEL}"]')))
     elems = F.call_function("try_variant_get", wrapped, F.lit("$"), F.lit("array<variant>"))
-    ok = (F.size(elems) == 2) & (
-        F.call_function("try_variant_get", elems[1], F.lit("$"), F.lit("string")) == F.lit(_SENTINEL))
-    return F.when(t.isNotNull() & ok, elems[0])
+
+    def pick(e: Column) -> Column:
+        ok = (F.size(e) == 2) & (
+            F.call_function("try_variant_get", e[1], F.lit("$"), F.lit("string")) == F.lit(_SENTINEL))
+        return F.when(ok, e[0])
+    return F.when(t.isNotNull(), let(elems, pick))
 
 
 def variant_type(v: Column) -> Column:
@@ -62,8 +74,7 @@ def is_array(v: Column) -> Column:
 
 def json_object(text: Column | str) -> Column:
     """VARIANT of ``text`` when it is exactly one JSON object, else null."""
-    v = json_value(text)
-    return F.when(is_object(v), v)
+    return let(json_value(text), lambda v: F.when(is_object(v), v))
 
 
 def _path(name: str) -> str:

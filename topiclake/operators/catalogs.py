@@ -148,7 +148,9 @@ def apply_in_batches(table: CatalogTable, rows: DataFrame, valid: DataFrame, bat
         return
     step = max(1, -(-len(times) // batches))
     cuts = [times[min(i, len(times) - 1)] for i in range(0, len(times), step)] + [None]
-    lst = listings(rows)
+    # Parse and de-duplicate the snapshots once; each merge reads the result.
+    lst = listings(rows).checkpoint()
+    valid = valid.checkpoint()
     for lo, hi in zip(cuts[:-1], cuts[1:]):
         cond = F.col("fetched_at") >= F.lit(lo)
         if hi is not None:

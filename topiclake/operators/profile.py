@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from topiclake.functions.hashing import crc32_hash, murmur2_partition, murmur2_signed
+from topiclake.functions.hashing import crc32_hash, murmur2_unsigned
 from topiclake.functions.jsonval import is_valid_utf8, utf8_text
 from topiclake.functions.text import decode_replace
 from topiclake.operators.ordered import number_rows, previous_row, running_max_before
@@ -242,9 +242,11 @@ def partition_by_key(log: DataFrame, n: int = 3) -> DataFrame:
 
 
 def partition_by_key_murmur2(log: DataFrame, n: int = 3) -> DataFrame:
-    keyed = log.where(F.col("key").isNotNull())
-    return keyed.select("topic", "partition", "offset", murmur2_signed("key").alias("murmur2"),
-                        murmur2_partition("key", n).alias("assigned"))
+    keyed = log.where(F.col("key").isNotNull()).select(
+        "topic", "partition", "offset", murmur2_unsigned("key").alias("_h"))
+    signed = F.when(F.col("_h") >= F.lit(2**31), F.col("_h") - F.lit(2**32)).otherwise(F.col("_h")).cast("int")
+    return keyed.select("topic", "partition", "offset", signed.alias("murmur2"),
+                        F.pmod(F.col("_h").bitwiseAND(F.lit(0x7FFFFFFF)), F.lit(n)).cast("int").alias("assigned"))
 
 
 def partition_keyless(log: DataFrame, n: int = 3) -> DataFrame:

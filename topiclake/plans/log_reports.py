@@ -131,7 +131,10 @@ def publish_compressed(spark: SparkSession, folder: str) -> DataFrame:
         (log.write.mode("overwrite").option("compression", "uncompressed" if codec == "none" else codec)
          .partitionBy("topic", "partition").parquet(path))
         back = spark.read.schema(ENVELOPE).parquet(path).select(*cols)
-        # Multiset equality: no row left over in either direction.
-        same = back.exceptAll(log).limit(1).count() == 0 and log.exceptAll(back).limit(1).count() == 0
-        rows.append((codec, back.count(), same))
+        # Multiset equality in one shuffle: every distinct row must occur as
+        # often in the copy as in the log.
+        tagged = log.withColumn("_n", F.lit(1)).unionByName(back.withColumn("_n", F.lit(-1)))
+        diff = tagged.groupBy(*cols).agg(F.sum("_n").alias("_d"), F.sum(F.when(F.col("_n") < 0, 1).otherwise(0)).alias("_c"))
+        r = diff.agg(F.sum("_c").alias("records"), F.sum(F.when(F.col("_d") != 0, 1).otherwise(0)).alias("bad")).first()
+        rows.append((codec, int(r["records"] or 0), (r["bad"] or 0) == 0))
     return spark.createDataFrame(rows, "codec string, records bigint, same boolean")

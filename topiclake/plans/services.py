@@ -89,23 +89,37 @@ def shop_order_rows(log: DataFrame) -> DataFrame:
     """Records of 'orders' holding a JSON object with a productId or userId member."""
     recs = log.where(F.col("topic") == "orders")
     obj = J.json_object(J.utf8_text("value"))
-    o = recs.select("partition", "offset", "timestamp", "key", "value", obj.alias("_o"))
-    has = J.member(F.col("_o"), "productId").isNotNull() | J.member(F.col("_o"), "userId").isNotNull()
-    return o.where(F.col("_o").isNotNull() & has).select(
-        "partition", "offset", "timestamp", "key", "value",
-        J.member_text(F.col("_o"), "productId").alias("product_id"),
-        J.member_text(F.col("_o"), "userId").alias("user_id"),
-        J.member_integer(F.col("_o"), "quantity").alias("quantity"))
+    o = F.col("_o")
+    has = J.member(o, "productId").isNotNull() | J.member(o, "userId").isNotNull()
+    fields = F.struct(J.member_text(o, "productId").alias("product_id"),
+                      J.member_text(o, "userId").alias("user_id"),
+                      J.member_integer(o, "quantity").alias("quantity"))
+    # The object is parsed once per record; a generator keeps the filter
+    # from being pushed below the parse and repeating it.
+    parsed = recs.select("partition", "offset", "timestamp", "key", "value", obj.alias("_o"))
+    kept = parsed.select("partition", "offset", "timestamp", "key", "value", F.inline(
+        F.when(o.isNotNull() & has, F.array(fields)).otherwise(F.array().cast(
+            "array<struct<product_id:string,user_id:string,quantity:bigint>>"))))
+    return kept
+
+
+def catalog_lookups(snapshots: DataFrame, until) -> tuple[DataFrame, ...]:
+    """Validity spans and listings of the product and user catalogs.
+
+    The catalogs are service responses, bounded by the catalog size and the
+    fetch schedule rather than by the log, so they are parsed once and
+    checkpointed for the lookups.
+    """
+    p_rows, p_valid, _ = C.product_rows(snapshots)
+    u_rows, u_valid, _ = C.user_rows(snapshots)
+    p_spans, p_lst = C.catalog_versions(p_rows, p_valid, until)
+    u_spans, u_lst = C.catalog_versions(u_rows, u_valid, until)
+    return tuple(df.checkpoint() for df in (p_spans, p_lst, u_spans, u_lst))
 
 
-def enrich(spark: SparkSession, folder: str, orders: DataFrame) -> DataFrame:
+def enrich_with(orders: DataFrame, lookups: tuple[DataFrame, ...]) -> DataFrame:
     """Product name and price, user name and total for shop order rows."""
-    snaps = _snapshots(spark, folder)
-    until = orders.agg(F.max("timestamp")).first()[0]
-    p_rows, p_valid, _ = C.product_rows(snaps)
-    u_rows, u_valid, _ = C.user_rows(snaps)
-    p_spans, p_lst = C.catalog_versions(p_rows, p_valid, until)
-    u_spans, u_lst = C.catalog_versions(u_rows, u_valid, until)
+    p_spans, p_lst, u_spans, u_lst = lookups
     out = C.as_of_lookup(orders, "timestamp", "product_id", p_spans, p_lst,
                          {"name": "product_name", "price": "price"})
     out = C.as_of_lookup(out, "timestamp", "user_id", u_spans, u_lst, {"name": "user_name"})
@@ -113,6 +127,12 @@ def enrich(spark: SparkSession, folder: str, orders: DataFrame) -> DataFrame:
     return out.withColumn("total", total.try_cast("decimal(18,2)"))
 
 
+def enrich(spark: SparkSession, folder: str, orders: DataFrame) -> DataFrame:
+    """Enrich shop order rows against the catalogs stored in ``folder``."""
+    until = read_log(spark, folder).where(F.col("topic") == "orders").agg(F.max("timestamp")).first()[0]
+    return enrich_with(orders, catalog_lookups(_snapshots(spark, folder), until))
+
+
 ENRICHED = ["partition", "offset", "product_id", "user_id", "quantity", "product_name", "price", "user_name", "total"]
 
 

@@ -15,7 +15,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topiclake.operators import catalogs as C
 from topiclake.operators import groups as G
 from topiclake.operators import metrics as M
 from topiclake.operators.messages import classify
@@ -154,16 +153,8 @@ def metrics_downsample(scrapes: DataFrame, table: str, checkpoint: str, delay: s
 
 def enrich_orders(stream: DataFrame, snapshots: DataFrame, table: str, checkpoint: str, until) -> None:
     """Shop orders joined, as they arrive, to the catalog version of their time."""
-    from topiclake.plans.services import ENRICHED, shop_order_rows
-    orders = shop_order_rows(stream)
-    p_rows, p_valid, _ = C.product_rows(snapshots)
-    u_rows, u_valid, _ = C.user_rows(snapshots)
-    p_spans, p_lst = C.catalog_versions(p_rows, p_valid, until)
-    u_spans, u_lst = C.catalog_versions(u_rows, u_valid, until)
-    out = C.as_of_lookup(orders, "timestamp", "product_id", p_spans, p_lst, {"name": "product_name", "price": "price"})
-    out = C.as_of_lookup(out, "timestamp", "user_id", u_spans, u_lst, {"name": "user_name"})
-    total = (F.col("price").try_cast("decimal(18,2)") * F.col("quantity").try_cast("decimal(20,0)"))
-    out = out.withColumn("total", total.try_cast("decimal(18,2)")).select(*ENRICHED)
+    from topiclake.plans.services import ENRICHED, catalog_lookups, enrich_with, shop_order_rows
+    out = enrich_with(shop_order_rows(stream), catalog_lookups(snapshots, until)).select(*ENRICHED)
     q = (out.writeStream.format("parquet").option("path", table).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     _run(q)
