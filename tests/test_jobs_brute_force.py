@@ -253,3 +253,20 @@ def test_catalog_products(spark, folder):
             want.append((s["snapshot_id"], s["fetched_at"], pos, B.string_member(e, "id"), B.string_member(e, "name"),
                          price))
     assert spark_rows(services.catalog_products(spark, folder)) == rows_of(want)
+
+
+def test_record_handler_matches_chat_lines(spark, folder, log):
+    want = []
+    for r in log:
+        o = B.json_object(r["value"]) if r["topic"] == "chat-room" else None
+        if o is not None:
+            want.append((r["partition"], r["offset"], _js(o, "user") + ": " + _js(o, "message")))
+    assert spark_rows(consumers.record_handler(spark, folder)) == rows_of(want)
+
+
+def test_custom_serde_round_trip(spark, folder):
+    got = producers.custom_serde(spark, folder).collect()
+    assert len(got) == len(B.load(folder, "events")) and all(r["same"] for r in got)
+    for r in got[:50]:
+        assert json.loads(bytes(r["value"]).decode()) == {"author": r["author"], "content": r["content"],
+                                                          "created_at": r["created_at"]}

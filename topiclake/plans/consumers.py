@@ -258,3 +258,33 @@ def commit_positions_merge(spark: SparkSession, folder: str) -> DataFrame:
         table.apply(commits.where(F.col("committed_at") >= t))
     table.apply(commits)
     return table.current()
+
+
+def _chat_line(records):
+    """The chat client's message callback: 'user: message' for each JSON object."""
+    import json
+
+    import pandas as pd
+
+    def show(v):
+        return "undefined" if v is _MISSING else ("null" if v is None else
+                                                  v if isinstance(v, str) else json.dumps(v, separators=(",", ":")))
+    out = []
+    for p, o, value in zip(records["partition"], records["offset"], records["value"]):
+        try:
+            obj = json.loads(bytes(value).decode("utf-8")) if value is not None else None
+        except (UnicodeDecodeError, ValueError):
+            obj = None
+        if isinstance(obj, dict):
+            out.append((p, o, show(obj.get("user", _MISSING)) + ": " + show(obj.get("message", _MISSING))))
+    return pd.DataFrame(out, columns=["partition", "offset", "line"])
+
+
+_MISSING = object()
+
+
+def record_handler(spark: SparkSession, folder: str) -> DataFrame:
+    """The chat client's per-message callback run over chat-room in offset order."""
+    from topiclake.operators.callbacks import handle_records
+    recs = read_log(spark, folder).where(F.col("topic") == "chat-room").select("topic", "partition", "offset", "value")
+    return handle_records(recs, _chat_line, "partition int, offset bigint, line string")

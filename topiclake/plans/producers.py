@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from topiclake.functions import jsonval as J
 from topiclake.functions.text import split_lines_any, split_lines_lf
@@ -166,3 +169,30 @@ def line_file_dedupe(spark: SparkSession, folder: str) -> DataFrame:
         F.min_by("file_id", F.struct("written_at", "file_id")).alias("original_file_id"),
         F.count(F.lit(1)).alias("copies"))
     return files.join(groups, ["_h", "_n"]).select("file_id", "original_file_id", "copies")
+
+
+def _json_serializer(row: dict) -> bytes:
+    # The posts producer's value serializer: Python JSON, UTF-8 encoded.
+    return json.dumps(row).encode("utf-8")
+
+
+def _json_deserializer(value: bytes):
+    try:
+        return json.loads(value.decode("utf-8"))
+    except (UnicodeDecodeError, ValueError):
+        return None
+
+
+def custom_serde(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts built from events, encoded and decoded by caller-supplied Python functions."""
+    from topiclake.operators.callbacks import deserializer, serializer
+    ev = _events(spark, folder).select(
+        "event_id", F.col("user_id").cast("string").alias("author"), F.col("event_type").alias("content"),
+        F.date_format("ts", "yyyy-MM-dd'T'HH:mm:ss").alias("created_at"))
+    enc = ev.withColumn("value", serializer(_json_serializer)(F.struct("author", "content", "created_at")))
+    schema = T.StructType([T.StructField(n, T.StringType()) for n in ("author", "content", "created_at")])
+    dec = enc.withColumn("_d", deserializer(_json_deserializer, schema)(F.col("value")))
+    same = (F.col("_d.author").eqNullSafe(F.col("author")) & F.col("_d.content").eqNullSafe(F.col("content"))
+            & F.col("_d.created_at").eqNullSafe(F.col("created_at")))
+    return dec.select("event_id", "value", F.col("_d.author").alias("author"), F.col("_d.content").alias("content"),
+                      F.col("_d.created_at").alias("created_at"), same.alias("same"))
