@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topiclake.functions import jsonval as J
+from topiclake.functions.rows import keep_rows
 from topiclake.functions.text import decode_replace
 from topiclake.operators import groups as G
 from topiclake.operators.messages import (classify, consumed_purchase_line, decode_members, decode_objects,
@@ -83,12 +84,12 @@ def post_reader(spark: SparkSession, folder: str) -> DataFrame:
     recs = read_log(spark, folder).where(F.col("topic") == "my_test_topic")
     v = J.json_value(J.utf8_text("value"))
     checked = recs.withColumn("_v", v)
-    (checked.where(F.col("_v").isNull())
-     .select("partition", "offset", F.when(F.col("value").isNull(), "null_value")
-             .when(~J.is_valid_utf8("value"), "invalid_utf8").otherwise("malformed_json").alias("error"))
-     .write.mode("overwrite").parquet(f"{root}/rejected"))
+    keep_rows(checked, F.col("_v").isNull(), [
+        "partition", "offset", F.when(F.col("value").isNull(), "null_value")
+        .when(~J.is_valid_utf8("value"), "invalid_utf8").otherwise("malformed_json").alias("error")]).write.mode(
+        "overwrite").parquet(f"{root}/rejected")
     obj = F.when(J.is_object(F.col("_v")), F.col("_v"))
-    return checked.where(F.col("_v").isNotNull()).select("partition", "offset", *decode_members(obj, POST))
+    return keep_rows(checked, F.col("_v").isNotNull(), ["partition", "offset", *decode_members(obj, POST)])
 
 
 def purchase_reader(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,9 +124,9 @@ def chat_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Each chat client's messages from its join to its last position, as 'user: message'."""
     log = read_log(spark, folder).where((F.col("topic") == "chat-room") & (F.col("partition") == 0))
     obj = J.json_object(J.utf8_text("value"))
-    msgs = log.select("offset", obj.alias("_o")).where(F.col("_o").isNotNull()).select(
+    msgs = keep_rows(log.select("offset", obj.alias("_o")), F.col("_o").isNotNull(), [
         "offset", F.concat(js_member_text(F.col("_o"), "user"), F.lit(": "),
-                           js_member_text(F.col("_o"), "message")).alias("line"))
+                           js_member_text(F.col("_o"), "message")).alias("line")])
     ranges = G.chat_ranges(_commits(spark, folder)).select("group_id", "start_offset", "stop_offset")
     return G.records_in_ranges(msgs, ranges).select("group_id", "offset", "line")
 
@@ -134,10 +135,10 @@ def chat_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Join and leave times, offset range and messages received per chat client."""
     log = read_log(spark, folder).where((F.col("topic") == "chat-room") & (F.col("partition") == 0))
     ranges = G.chat_ranges(_commits(spark, folder))
-    recs = log.select(F.lit(0).alias("_g"), "offset")
-    pts = ranges.withColumn("_g", F.lit(0))
-    a = G.count_below(recs, pts, ["_g"], "offset", "stop_offset", G.OFFSET_CHUNK, "_to_stop")
-    b = G.count_below(recs, a, ["_g"], "offset", "start_offset", G.OFFSET_CHUNK, "_to_start")
+    recs = log.select("topic", "partition", "offset")
+    pts = ranges.withColumn("topic", F.lit("chat-room")).withColumn("partition", F.lit(0))
+    a = G.count_below(recs, pts, ["topic", "partition"], "offset", "stop_offset", G.OFFSET_CHUNK, "_to_stop")
+    b = G.count_below(recs, a, ["topic", "partition"], "offset", "start_offset", G.OFFSET_CHUNK, "_to_start")
     return b.select("group_id", "joined_at", "left_at", "start_offset", "stop_offset",
                     (F.col("_to_stop") - F.col("_to_start")).alias("received"), "commits")
 
@@ -211,7 +212,8 @@ def json_decode(spark: SparkSession, folder: str) -> DataFrame:
 def food_order_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Food orders and units per user and item, after removing retried copies."""
     kept = deduplicated(read_log(spark, folder).where(F.col("topic") == "orders"))
-    dec = decode_objects(kept, FOOD_ORDER).where(F.col("order_id").isNotNull() & F.col("item").isNotNull())
+    dec = decode_objects(kept, FOOD_ORDER)
+    dec = keep_rows(dec, F.col("order_id").isNotNull() & F.col("item").isNotNull(), ["user", "item", "quantity"])
     return dec.groupBy("user", "item").agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum(F.coalesce("quantity", F.lit(0))).cast("bigint").alias("units"),
@@ -226,7 +228,8 @@ def chat_user_activity(spark: SparkSession, folder: str) -> DataFrame:
     msgs = kept.select(F.to_date("timestamp").alias("day"), obj.alias("_o"))
     msgs = msgs.select("day", J.member_string(F.col("_o"), "user").alias("user"),
                        J.member(F.col("_o"), "message").alias("_m"),
-                       J.member_string(F.col("_o"), "message").alias("_ms")).where(F.col("user").isNotNull())
+                       J.member_string(F.col("_o"), "message").alias("_ms"))
+    msgs = keep_rows(msgs, F.col("user").isNotNull())
     empty = F.col("_m").isNull() | (J.variant_type(F.col("_m")) == "VOID") | (F.col("_ms") == "")
     per = msgs.groupBy("day", "user").agg(F.count(F.lit(1)).alias("messages"),
                                           F.sum(F.when(empty, 1).otherwise(0)).cast("bigint").alias("empty_messages"))
@@ -240,11 +243,12 @@ def post_clock_skew(spark: SparkSession, folder: str) -> DataFrame:
     recs = read_log(spark, folder).where(F.col("topic") == "my_test_topic")
     obj = J.json_object(J.utf8_text("value"))
     posts = recs.select("partition", "offset", "timestamp", J.member_string(obj, "created_at").alias("created_at"))
-    posts = posts.where(F.col("created_at").rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$"))
-    created = F.try_to_timestamp(F.col("created_at"), F.lit("yyyy-MM-dd'T'HH:mm:ss"))
+    well_formed = F.col("created_at").rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$")
+    created = F.when(well_formed, F.try_to_timestamp(F.col("created_at"), F.lit("yyyy-MM-dd'T'HH:mm:ss")))
     skew = F.unix_seconds(F.date_trunc("second", "timestamp")) - F.unix_seconds(created)
-    return (posts.withColumn("skew_s", skew).where(F.col("skew_s").isNotNull() & (F.abs("skew_s") > 60))
-            .select("partition", "offset", "created_at", "timestamp", F.col("skew_s").cast("bigint")))
+    posts = posts.withColumn("skew_s", skew.cast("bigint"))
+    return keep_rows(posts, F.col("skew_s").isNotNull() & (F.abs("skew_s") > 60),
+                     ["partition", "offset", "created_at", "timestamp", "skew_s"])
 
 
 def commit_positions_merge(spark: SparkSession, folder: str) -> DataFrame:
