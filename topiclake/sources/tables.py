@@ -8,7 +8,15 @@ from topiclake.schemas import ENVELOPE_COLUMNS
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The Parquet table ``name`` stored in ``folder``."""
+    """The Parquet table ``name`` stored in ``folder``.
+
+    Jobs start by reading tables, so this is where a session handed in from
+    outside gets the settings the jobs rely on (UTC time, JSON and map key
+    policies, a checkpoint directory).
+    """
+    from topiclake.session import apply_defaults, checkpoint_root
+    apply_defaults(spark)
+    checkpoint_root(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
