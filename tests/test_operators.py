@@ -165,3 +165,17 @@ def test_counter_increase_handles_resets(spark):
                                 "job string, instance string, ts timestamp, name string, labels map<string,string>, value double")
     r = M.counter_increase(smp).first()
     assert r["increase"] == 5.0 and r["rate"] == 5.0 / 3600
+
+
+def test_lag_from_offset_index_matches_brute_force(spark):
+    rnd = random.Random(11)
+    offsets = sorted(rnd.sample(range(3, 20000), 900)) + [30000, 30001]
+    log = _log(spark, [(None, b"x", "t", 0, o, 0) for o in offsets])
+    positions = [-1, 0, 2, 3, 4, 500, 4096, 4097, 12345, 20000, 25000, 30001, 30002, 99999]
+    pos = spark.createDataFrame([("g", "t", 0, p) for p in positions] + [("g", "u", 0, 5)],
+                                "group_id string, topic string, partition int, position bigint")
+    index = G.offset_index(log)
+    got = {(r["topic"], r["position"]): r["lag"] for r in G.lag_from_index(pos, index).collect()}
+    for p in positions:
+        assert got[("t", p)] == (len(offsets) if p < 0 else sum(1 for o in offsets if o >= p))
+    assert got[("u", 5)] == 0

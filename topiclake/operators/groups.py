@@ -260,3 +260,40 @@ SELECT group_id, topic, "partition", prev_at AS gap_start, committed_at AS gap_e
        prev_off AS offset_before, next_offset AS offset_after
 FROM l WHERE prev_at IS NOT NULL AND (epoch_us(committed_at) - epoch_us(prev_at)) / 1e6 >= 3600
 """
+
+
+def offset_index(log: DataFrame, chunk: int = OFFSET_CHUNK) -> DataFrame:
+    """A dense index of stored offsets per topic partition, for repeated lag lookups.
+
+    One row per offset range of ``chunk`` between a partition's first and last
+    range (empty ranges included): the records before the range and the
+    range's sorted offsets.  It is built once and joined to commit positions,
+    so a stream of commits never rescans the log.
+    """
+    recs = log.select("topic", "partition", "offset").withColumn("_c", F.floor(F.col("offset") / chunk))
+    per = recs.groupBy("topic", "partition", "_c").agg(F.array_sort(F.collect_list("offset")).alias("_offs"))
+    span = per.groupBy("topic", "partition").agg(F.min("_c").alias("_lo"), F.max("_c").alias("_hi"))
+    dense = span.select("topic", "partition", F.explode(F.sequence("_lo", "_hi")).alias("_c"))
+    full = dense.join(per, ["topic", "partition", "_c"], "left").withColumn(
+        "_offs", F.coalesce("_offs", F.array().cast("array<bigint>")))
+    earlier = Window.partitionBy("topic", "partition").orderBy("_c").rowsBetween(Window.unboundedPreceding, -1)
+    return full.withColumn("_before", F.coalesce(F.sum(F.size("_offs")).over(earlier), F.lit(0)).cast("bigint"))
+
+
+def lag_from_index(positions: DataFrame, index: DataFrame, chunk: int = OFFSET_CHUNK) -> DataFrame:
+    """Unread records per row of ``positions`` (topic, partition, position), via an offset index.
+
+    Position -1 (or null) means every stored record is unread.
+    """
+    bounds = index.groupBy("topic", "partition").agg(
+        F.min("_c").alias("_lo"), F.max("_c").alias("_hi"),
+        F.max(F.col("_before") + F.size("_offs")).alias("_total"))
+    p = positions.join(bounds, ["topic", "partition"], "left")
+    pc = F.floor(F.col("position") / chunk)
+    p = p.withColumn("_c", F.when(F.col("position") >= 0, F.least(F.greatest(pc, F.col("_lo")), F.col("_hi"))))
+    hit = p.join(index.select("topic", "partition", "_c", "_offs", "_before"), ["topic", "partition", "_c"], "left")
+    below = (F.col("_before") + F.size(F.filter("_offs", lambda o: o < F.col("position"))))
+    lag = (F.when(F.col("_total").isNull(), F.lit(0))
+           .when(F.col("position").isNull() | (F.col("position") < 0), F.col("_total"))
+           .otherwise(F.col("_total") - below))
+    return hit.select(*positions.columns, lag.cast("bigint").alias("lag"))

@@ -141,14 +141,24 @@ def value_size_quantiles(log: DataFrame, accuracy: int = 10000) -> DataFrame:
                     "max_bytes")
 
 
-def approx_hot_keys(log: DataFrame, threshold: float = 0.01) -> DataFrame:
+def approx_hot_keys(log: DataFrame, threshold: float = 0.01, candidates: int = 200,
+                    tracked: int = 10000) -> DataFrame:
     """Keys holding at least ``threshold`` of their topic's records.
 
-    Counts combine map-side per (topic, key) before the shuffle, so each task
-    keeps one counter per key it sees and the result is exact.
+    A frequent-items sketch per topic (``approx_top_k``, at most ``tracked``
+    counters per task, merged map-side) names up to ``candidates`` keys; only
+    those candidates are then counted exactly.  Keys are sketched by the hex
+    text of their bytes.
     """
-    counts = key_counts(log).join(topic_sizes(log), "topic")
-    return (counts.where(F.col("records") >= F.lit(threshold) * F.col("topic_records"))
+    keyed = log.where(F.col("key").isNotNull()).select("topic", F.hex("key").alias("_k"))
+    top = keyed.groupBy("topic").agg(
+        F.expr(f"approx_top_k(_k, {int(candidates)}, {int(tracked)})").alias("_top"))
+    cand = top.select("topic", F.explode("_top.item").alias("_k")).select("topic", F.unhex("_k").alias("key"))
+    # At most `candidates` keys per topic, so the candidate list is broadcast.
+    counts = (log.join(F.broadcast(cand), ["topic", "key"], "left_semi")
+              .groupBy("topic", "key").agg(F.count(F.lit(1)).alias("records")))
+    return (counts.join(topic_sizes(log), "topic")
+            .where(F.col("records") >= F.lit(threshold) * F.col("topic_records"))
             .select("topic", "key", F.col("records").alias("records_estimate")))
 
 

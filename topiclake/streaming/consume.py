@@ -161,12 +161,18 @@ def enrich_orders(stream: DataFrame, snapshots: DataFrame, table: str, checkpoin
 
 
 def track_lag(spark: SparkSession, commits_landing: str, log: DataFrame, state: str, checkpoint: str) -> None:
-    """Merge streamed commits into per-group-partition positions and recompute their lag.
+    """Merge streamed commits into per-group-partition positions and their lag.
 
-    Each micro-batch merges its distinct new commits into the stored
-    positions; rows already applied are recognized and change nothing.
+    The stored log is indexed once (``groups.offset_index``); each micro-batch
+    merges its new distinct commits into the applied-commit ledger, takes the
+    latest position of every group partition and looks its lag up in the
+    index, so a batch never rescans the log.
     """
     stream = spark.readStream.schema(COMMIT_DDL).parquet(commits_landing)
+    index_path = f"{state}/offset_index"
+    if not path_exists(spark, index_path):
+        G.offset_index(log).write.mode("overwrite").parquet(index_path)
+    index = spark.read.parquet(index_path)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         seen_path = f"{state}/seen"
@@ -176,8 +182,8 @@ def track_lag(spark: SparkSession, commits_landing: str, log: DataFrame, state:
             fresh = fresh.join(seen, _null_safe(fresh, seen), "left_anti")
         fresh = fresh.checkpoint()
         fresh.write.mode("append").parquet(seen_path)
-        all_seen = spark.read.schema(COMMIT_DDL).parquet(seen_path)
-        lag = G.consumer_lag(log, all_seen).select(*G.GROUP_PARTITION, "position", "lag")
+        latest = G.latest_commits(spark.read.schema(COMMIT_DDL).parquet(seen_path))
+        lag = G.lag_from_index(latest.select(*G.GROUP_PARTITION, "position"), index)
         lag.write.mode("overwrite").parquet(f"{state}/lag/batch={batch_id}")
     q = (stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
