@@ -19,10 +19,15 @@ _PLAIN_DECIMAL = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)$"
 
 
 def parse_snapshots(snapshots: DataFrame, service: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(element rows, valid snapshots, rejected snapshots with reason) of one service."""
+    """(element rows, valid snapshots, rejected snapshots with reason) of one service.
+
+    A ``_v`` column already holding the parsed body (see ``parsed_snapshots``)
+    is used as is.
+    """
     snaps = snapshots.where(F.col("service") == service)
-    v = J.json_value(F.col("body"))
-    checked = snaps.withColumn("_v", v).withColumn(
+    if "_v" not in snaps.columns:
+        snaps = snaps.withColumn("_v", J.json_value(F.col("body")))
+    checked = snaps.withColumn(
         "reason",
         F.when(F.col("status") != 200, F.concat(F.lit("status_"), F.col("status").cast("string")))
         .when(F.col("body").isNull(), F.lit("null_body"))
@@ -36,6 +41,11 @@ def parse_snapshots(snapshots: DataFrame, service: str) -> tuple[DataFrame, Data
     return elems, valid.select("snapshot_id", "fetched_at"), rejected
 
 
+def parsed_snapshots(snapshots: DataFrame) -> DataFrame:
+    """Snapshots with their body parsed once into ``_v``, for several catalog jobs to share."""
+    return snapshots.withColumn("_v", J.json_value(F.col("body")))
+
+
 def _price(e: Column) -> Column:
     text = J.member_string(e, "price")
     return F.coalesce(J.member_number(e, "price"),

@@ -110,11 +110,15 @@ def catalog_lookups(snapshots: DataFrame, until) -> tuple[DataFrame, ...]:
     fetch schedule rather than by the log, so they are parsed once and
     checkpointed for the lookups.
     """
-    p_rows, p_valid, _ = C.product_rows(snapshots)
-    u_rows, u_valid, _ = C.user_rows(snapshots)
+    # Bodies are parsed once and kept for the four lookups built from them.
+    parsed = C.parsed_snapshots(snapshots).persist()
+    p_rows, p_valid, _ = C.product_rows(parsed)
+    u_rows, u_valid, _ = C.user_rows(parsed)
     p_spans, p_lst = C.catalog_versions(p_rows, p_valid, until)
     u_spans, u_lst = C.catalog_versions(u_rows, u_valid, until)
-    return tuple(df.checkpoint() for df in (p_spans, p_lst, u_spans, u_lst))
+    out = tuple(df.checkpoint() for df in (p_spans, p_lst, u_spans, u_lst))
+    parsed.unpersist()
+    return out
 
 
 def enrich_with(orders: DataFrame, lookups: tuple[DataFrame, ...]) -> DataFrame:
