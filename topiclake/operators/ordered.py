@@ -82,16 +82,19 @@ def previous_row(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[
     group_cols, order_cols, cols = list(group_cols), list(order_cols), list(cols)
     keyed = df.withColumn(CHUNK, chunk)
     within = Window.partitionBy(*group_cols, CHUNK).orderBy(*_cols(order_cols))
-    inner = keyed.select("*", F.row_number().over(within).alias("_rn"),
+    whole = Window.partitionBy(*group_cols, CHUNK)
+    inner = keyed.select("*", F.row_number().over(within).alias("_rn"), F.count(F.lit(1)).over(whole).alias("_cn"),
                          *[F.lag(c).over(within).alias(f"_lag_{c}") for c in cols])
-    tails = (keyed.groupBy(*group_cols, CHUNK)
-             .agg(F.max_by(F.struct(*_cols(cols)), F.struct(*_cols(order_cols))).alias("_last")))
+    # Each chunk's last row comes from the windowed rows themselves, so the
+    # input is computed and shuffled once for both branches.
+    tails = inner.where(F.col("_rn") == F.col("_cn")).select(
+        *group_cols, CHUNK, F.struct(*_cols(cols)).alias("_last"))
     tails = tails.withColumn(
         "_prev_last", F.lag("_last").over(Window.partitionBy(*group_cols).orderBy(CHUNK)))
     tails = tails.select(*[F.col(c).alias(f"_t_{c}") for c in group_cols + [CHUNK]], "_prev_last")
     cond = F.lit(True)
     for c in group_cols + [CHUNK]:
-        cond = cond & inner[c].eqNullSafe(tails[f"_t_{c}"])
+        cond = cond & F.col(c).eqNullSafe(F.col(f"_t_{c}"))
     joined = inner.join(tails, cond, "left")
     out = joined.select(
         *[F.col(c) for c in df.columns],

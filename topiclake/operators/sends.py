@@ -3,7 +3,8 @@
 ``retry_of`` links form chains of attempts.  Roots are found by pointer
 jumping: each round joins the attempt table with itself so every attempt
 points twice as far up its chain, so a chain of length L resolves in about
-log2(L) rounds.  Each round's table is checkpointed to keep lineage short.
+log2(L) rounds.  Only attempts with a parent take part in the rounds, and
+each round's table is checkpointed to keep lineage short.
 """
 
 from __future__ import annotations
@@ -29,22 +30,31 @@ def _parents(att: DataFrame) -> DataFrame:
 
 
 def _jump(links: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """(attempt_id, parent) -> (attempt_id, root, depth, resolved)."""
-    state = links.select("attempt_id", F.coalesce("parent", "attempt_id").alias("jump"),
-                         F.when(F.col("parent").isNull(), 0).otherwise(1).alias("depth"))
+    """(attempt_id, parent) -> (attempt_id, root, depth, resolved).
+
+    Attempts without a parent are roots of their own chains and take no part
+    in the rounds; only the retries (usually a small share of attempts) are
+    joined with each other, so each round shuffles just those.
+    """
+    roots = links.where(F.col("parent").isNull()).select(
+        "attempt_id", F.col("attempt_id").alias("root"), F.lit(0).cast("long").alias("depth"),
+        F.lit(True).alias("resolved"))
+    state = links.where(F.col("parent").isNotNull()).select(
+        "attempt_id", F.col("parent").alias("jump"), F.lit(1).cast("long").alias("depth"))
     unresolved_before = None
     for _ in range(max_rounds):
+        # A jump target missing from the retries is a root, which ends the chain.
         nxt = state.alias("a").join(state.alias("b"), F.col("a.jump") == F.col("b.attempt_id"), "left").select(
             F.col("a.attempt_id").alias("attempt_id"),
             F.coalesce(F.col("b.jump"), F.col("a.jump")).alias("jump"),
             (F.col("a.depth") + F.coalesce(F.col("b.depth"), F.lit(0))).alias("depth"),
-            (F.col("b.depth") == 0).alias("_stable"))
+            F.col("b.attempt_id").isNull().alias("_stable"))
         nxt = nxt.checkpoint()
         unresolved = nxt.where(~F.col("_stable")).count()
         state = nxt.drop("_stable")
         if unresolved == 0 or unresolved == unresolved_before:
-            return nxt.select("attempt_id", F.col("jump").alias("root"), "depth",
-                              F.col("_stable").alias("resolved"))
+            return roots.unionByName(nxt.select("attempt_id", F.col("jump").alias("root"), "depth",
+                                                F.col("_stable").alias("resolved")))
         unresolved_before = unresolved
     raise RuntimeError("retry chains did not resolve")
 
@@ -55,7 +65,18 @@ def chains(send_log: DataFrame) -> DataFrame:
     Links inside a loop of retry_of that point to a larger attempt_id are
     cut, so every loop ends at an attempt that then starts its chain.
     """
-    att = distinct_attempts(send_log)
+    return _chains_of(distinct_attempts(send_log))
+
+
+def _chains_of(att: DataFrame) -> DataFrame:
+    jumped = _resolve(att)
+    sizes = jumped.groupBy("root").agg(F.count(F.lit(1)).alias("chain_size"))
+    return jumped.join(sizes, "root").select("attempt_id", F.col("root").alias("root_attempt_id"),
+                                             F.col("depth").cast("int"), "chain_size")
+
+
+def _resolve(att: DataFrame) -> DataFrame:
+    """(attempt_id, root, depth, resolved) of distinct attempts, loops cut."""
     links = _parents(att)
     jumped = _jump(links)
     if jumped.where(~F.col("resolved")).limit(1).count() > 0:
@@ -64,14 +85,12 @@ def chains(send_log: DataFrame) -> DataFrame:
             "attempt_id", F.when(F.col("_loop") & (F.col("parent") > F.col("attempt_id")), F.lit(None))
             .otherwise(F.col("parent")).alias("parent"))
         jumped = _jump(links)
-    sizes = jumped.groupBy("root").agg(F.count(F.lit(1)).alias("chain_size"))
-    return jumped.join(sizes, "root").select("attempt_id", F.col("root").alias("root_attempt_id"),
-                                             F.col("depth").cast("int"), "chain_size")
+    return jumped
 
 
 def with_roots(send_log: DataFrame) -> DataFrame:
     att = distinct_attempts(send_log)
-    ch = chains(send_log).select("attempt_id", "root_attempt_id")
+    ch = _resolve(att).select("attempt_id", F.col("root").alias("root_attempt_id"))
     roots = att.select(F.col("attempt_id").alias("root_attempt_id"), F.col("client_id").alias("root_client"),
                        F.col("topic").alias("root_topic"))
     return att.join(ch, "attempt_id").join(roots, "root_attempt_id")
