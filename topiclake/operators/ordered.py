@@ -111,13 +111,14 @@ def running_max_before(df: DataFrame, group_cols: Sequence[str], order_cols: Seq
     within = (Window.partitionBy(*group_cols, CHUNK).orderBy(*_cols(order_cols))
               .rowsBetween(Window.unboundedPreceding, -1))
     inner = keyed.withColumn("_in_max", F.max(col).over(within))
-    per_chunk = keyed.groupBy(*group_cols, CHUNK).agg(F.max(col).alias("_chunk_max"))
+    # Aggregated from the windowed rows, whose shuffle already groups each chunk.
+    per_chunk = inner.groupBy(*group_cols, CHUNK).agg(F.max(col).alias("_chunk_max"))
     earlier = Window.partitionBy(*group_cols).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     per_chunk = per_chunk.select(*[F.col(c).alias(f"_t_{c}") for c in group_cols + [CHUNK]],
                                  F.max("_chunk_max").over(earlier).alias("_before"))
     cond = F.lit(True)
     for c in group_cols + [CHUNK]:
-        cond = cond & inner[c].eqNullSafe(per_chunk[f"_t_{c}"])
+        cond = cond & F.col(c).eqNullSafe(F.col(f"_t_{c}"))
     joined = inner.join(per_chunk, cond, "left")
     return joined.select(*[F.col(c) for c in df.columns],
                          F.greatest(F.col("_in_max"), F.col("_before")).alias(out))
