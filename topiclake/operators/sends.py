@@ -154,3 +154,42 @@ def ack_latency_quantiles(send_log: DataFrame, accuracy: int = 10000) -> DataFra
                 F.percentile_approx("ms", [0.5, 0.99], accuracy).alias("_q"), F.max("ms").alias("max_ms"))
             .select("client_id", "window_start", "ok", "attempts", F.col("_q")[0].alias("p50_ms"),
                     F.col("_q")[1].alias("p99_ms"), "max_ms"))
+
+
+# Reference SQL (DuckDB dialect) for the chain and audit jobs; the tests
+# compare.  Chains are walked down from their roots, so attempts inside a
+# retry_of loop with no way out are not covered by it.
+_WALK_SQL = """
+WITH RECURSIVE att AS (SELECT DISTINCT ON (attempt_id) * FROM send_log ORDER BY attempt_id),
+lnk AS (
+  SELECT a.*, CASE WHEN a.retry_of <> a.attempt_id
+                    AND a.retry_of IN (SELECT attempt_id FROM att) THEN a.retry_of END AS parent
+  FROM att a),
+walk(attempt_id, root_attempt_id, depth) AS (
+  SELECT attempt_id, attempt_id, 0 FROM lnk WHERE parent IS NULL
+  UNION ALL
+  SELECT l.attempt_id, w.root_attempt_id, w.depth + 1 FROM lnk l JOIN walk w ON l.parent = w.attempt_id)
+"""
+
+SEND_CHAINS_SQL = _WALK_SQL + """
+SELECT attempt_id, root_attempt_id, CAST(depth AS INTEGER) AS depth,
+       count(*) OVER (PARTITION BY root_attempt_id) AS chain_size
+FROM walk
+"""
+
+DELIVERY_AUDIT_SQL = _WALK_SQL + """,
+a AS (SELECT lnk.*, w.root_attempt_id FROM lnk JOIN walk w USING (attempt_id)),
+done AS (
+  SELECT DISTINCT a.root_attempt_id FROM a JOIN topic_log t
+    ON t.topic = a.topic AND t."partition" = a."partition" AND t."offset" = a."offset"
+   AND t.key IS NOT DISTINCT FROM a.key AND t.value IS NOT DISTINCT FROM a.value
+  WHERE a.error IS NULL AND a."partition" IS NOT NULL AND a."offset" IS NOT NULL),
+ranked AS (
+  SELECT a.*, count(*) OVER (PARTITION BY root_attempt_id) AS attempts,
+         row_number() OVER (PARTITION BY root_attempt_id ORDER BY sent_at DESC NULLS LAST,
+                            attempt_id DESC) AS rn
+  FROM a WHERE root_attempt_id NOT IN (SELECT root_attempt_id FROM done))
+SELECT k.root_attempt_id, r.client_id, r.topic, k.attempts, k.error AS last_error
+FROM ranked k JOIN att r ON r.attempt_id = k.root_attempt_id
+WHERE k.rn = 1
+"""
