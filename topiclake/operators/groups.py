@@ -297,3 +297,25 @@ def lag_from_index(positions: DataFrame, index: DataFrame, chunk: int = OFFSET_C
            .when(F.col("position").isNull() | (F.col("position") < 0), F.col("_total"))
            .otherwise(F.col("_total") - below))
     return hit.select(*positions.columns, lag.cast("bigint").alias("lag"))
+
+START_POSITIONS_SQL = """
+WITH l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY group_id, topic, "partition"
+                          ORDER BY committed_at DESC NULLS LAST, next_offset DESC NULLS LAST,
+                                   coalesce(member_id, '') DESC) AS rn
+                          FROM group_commits WHERE group_id = 'order-tracker' AND topic = 'orders')
+           WHERE rn = 1 AND next_offset >= 0),
+b AS (SELECT "partition", min("offset") AS first_offset FROM topic_log WHERE topic = 'orders' GROUP BY ALL)
+SELECT coalesce(b."partition", l."partition") AS "partition", coalesce(l.next_offset, b.first_offset) AS start_offset,
+       CASE WHEN l.next_offset IS NOT NULL THEN 'committed' ELSE 'earliest' END AS source
+FROM b FULL OUTER JOIN l ON b."partition" = l."partition"
+"""
+
+COMMITTED_READ_SQL = """
+WITH l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY group_id, topic, "partition"
+                          ORDER BY committed_at DESC NULLS LAST, next_offset DESC NULLS LAST,
+                                   coalesce(member_id, '') DESC) AS rn
+                          FROM group_commits WHERE group_id = 'order-tracker')
+           WHERE rn = 1 AND next_offset >= 0)
+SELECT t.topic, t."partition", t."offset" FROM topic_log t
+JOIN l ON t.topic = l.topic AND t."partition" = l."partition" AND t."offset" >= l.next_offset
+"""

@@ -340,3 +340,12 @@ SELECT r.topic, rank::INTEGER AS rank, key, records, records / n AS share
 FROM r JOIN t USING (topic) WHERE rank <= 10
 """
 
+
+ENVELOPE_VIOLATIONS_SQL = """
+WITH c AS (SELECT *, count(*) OVER (PARTITION BY topic, "partition", "offset") AS holders FROM topic_log)
+SELECT topic, "partition", "offset", 'empty_topic' AS rule FROM c WHERE topic IS NULL OR topic = ''
+UNION ALL SELECT topic, "partition", "offset", 'negative_partition' FROM c WHERE "partition" IS NULL OR "partition" < 0
+UNION ALL SELECT topic, "partition", "offset", 'negative_offset' FROM c WHERE "offset" IS NULL OR "offset" < 0
+UNION ALL SELECT topic, "partition", "offset", 'null_timestamp' FROM c WHERE "timestamp" IS NULL
+UNION ALL SELECT topic, "partition", "offset", 'duplicate_position' FROM c WHERE holders > 1
+"""

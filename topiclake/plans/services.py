@@ -195,3 +195,14 @@ def order_request_retries(spark: SparkSession, folder: str, window_seconds: floa
     return (prev.where(F.col("prev_request_id").isNotNull()).withColumn("gap_us", gap)
             .where(F.col("gap_us") <= F.lit(int(window_seconds * 1_000_000)))
             .select("request_id", F.col("prev_request_id").alias("previous_request_id"), "gap_us"))
+
+
+# Reference SQL (DuckDB dialect) for the resend finder; the tests compare.
+ORDER_REQUEST_RETRIES_SQL = """
+WITH r AS (SELECT request_id, received_at, body FROM order_requests WHERE body IS NOT NULL AND body <> ''),
+l AS (SELECT request_id, received_at,
+             lag(request_id) OVER w AS prev_id, lag(received_at) OVER w AS prev_at
+      FROM r WINDOW w AS (PARTITION BY body ORDER BY received_at NULLS FIRST, request_id NULLS FIRST))
+SELECT request_id, prev_id AS previous_request_id, epoch_us(received_at) - epoch_us(prev_at) AS gap_us
+FROM l WHERE prev_id IS NOT NULL AND epoch_us(received_at) - epoch_us(prev_at) <= 10000000
+"""
