@@ -159,6 +159,16 @@ def test_metrics_parse_edge_cases(spark):
     assert ts == dt.datetime(2026, 3, 30, 23, 0, 0, 123000)
 
 
+def test_metrics_parse_control_characters(spark):
+    # Made-up lines whose label value or value holds a control character.
+    body = "\n".join(['ctl_total{a="x\u0001y"} 3', "ctl_bad 4\u00015", 'ctl_ok{b="z"} 6'])
+    sc = spark.createDataFrame([("j", "i", T0, body)], "job string, instance string, ts timestamp, body string")
+    smp, rej = M.parse(sc)
+    got = {r["name"]: (dict(r["labels"]), r["value"]) for r in smp.collect()}
+    assert got == {"ctl_total": ({"a": "x\u0001y"}, 3.0), "ctl_ok": ({"b": "z"}, 6.0)}
+    assert [r["line"] for r in rej.collect()] == ["ctl_bad 4\u00015"]
+
+
 def test_counter_increase_handles_resets(spark):
     smp = spark.createDataFrame([("j", "i", T0 + dt.timedelta(seconds=s), "c_total", {"a": "1"}, v)
                                  for s, v in [(0, 5.0), (30, 8.0), (60, 2.0), (60, 2.0)]],
