@@ -73,14 +73,19 @@ def number_rows(df: DataFrame, order_cols: Sequence[str], group_cols: Sequence[s
 
 
 def previous_row(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
-                 chunk: Column, cols: Sequence[str], prefix: str = "prev_") -> DataFrame:
+                 chunk: Column, cols: Sequence[str], prefix: str = "prev_",
+                 distinct: bool = False) -> DataFrame:
     """Add ``prev_<c>`` holding column ``c`` of the previous row in order.
 
     The previous row may lie in an earlier chunk of the same group.  The
-    order must be total (add tie-breaking columns).
+    order must be total (add tie-breaking columns).  With ``distinct``,
+    repeated rows count once: rows are shuffled by group and chunk first, so
+    removing the repeats and ordering the chunks share that one shuffle.
     """
     group_cols, order_cols, cols = list(group_cols), list(order_cols), list(cols)
     keyed = df.withColumn(CHUNK, chunk)
+    if distinct:
+        keyed = keyed.repartition(*group_cols, CHUNK).distinct()
     within = Window.partitionBy(*group_cols, CHUNK).orderBy(*_cols(order_cols))
     whole = Window.partitionBy(*group_cols, CHUNK)
     inner = keyed.select("*", F.row_number().over(within).alias("_rn"), F.count(F.lit(1)).over(whole).alias("_cn"),
