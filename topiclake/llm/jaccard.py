@@ -22,8 +22,10 @@ from topiclake.llm.components import components
 from topiclake.llm.tables import written
 from topiclake.llm.textbatch import gram_hashes, lists, mix, signed, slices, split_words, starts_inside, word_hashes
 
-COMMON = 64  # groups that share a shingle before it counts as a common one
-ROUNDS = 4
+COMMON = 64  # connected texts or sets of them that share a shingle before it counts as a common one
+GROUP_SHINGLES = 65_536
+ROUNDS = 6
+SPARE = 10  # a tenth of its shingles more than a text must send: common ones then rarely decide
 
 
 def shingles(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -58,7 +60,7 @@ def _sketch(n: int, percent: int):
             zero = np.zeros(1, np.uint64)
             total = [np.concatenate([zero, np.cumsum(x)]) for x in (value, mix(value))]
             prints = [signed(t[ends[1:]] - t[ends[:-1]]) for t in total]
-            take = np.minimum(count, _missing(count, percent) + 1 + count // 16)
+            take = np.minimum(count, _missing(count, percent) + 1 + count // SPARE)
             place = np.arange(len(value)) - np.repeat(ends[:-1], count)
             low = value[place < np.repeat(take, count)]
             yield pa.RecordBatch.from_arrays(
@@ -75,8 +77,8 @@ def _sets(n: int):
             low = [np.minimum.reduceat(mix(value + np.uint64(r)), starts) for r in range(2 * ROUNDS)]
             keys = np.column_stack([signed(mix(low[2 * r]) + low[2 * r + 1]) for r in range(ROUNDS)])
             yield pa.RecordBatch.from_arrays(
-                [part.column("id"), pa.array(count), lists(keys.ravel(), np.full(len(count), ROUNDS)),
-                 lists(signed(value), count)], ["id", "n", "keys", "value"])
+                [part.column("id"), pa.array(count), pa.array(signed(low[0])), lists(keys.ravel(), np.full(len(count), ROUNDS)),
+                 lists(signed(value), count)], ["id", "n", "kin", "keys", "value"])
     return run
 
 
@@ -107,28 +109,94 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def _least_common(n: Column, percent: int) -> Column:
     """The fewest of its smallest hashes that a text of ``n`` shingles shares with any partner."""
-    return F.floor(F.ceil(n * percent / 100) / 16) + 1
+    return F.floor(F.ceil(n * percent / 100) / SPARE) + 1
 
 
-def _candidates(low: DataFrame, sets: DataFrame, group: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of texts in different groups that the matrix cannot rule out."""
-    used = low.join(sets.select("id", "n"), "id").join(group, "id", "left").withColumn("g", F.coalesce("component", "id"))
-    spread = (used.select("token", "g").distinct().groupBy("token").agg(F.count("*").alias("groups")).where("groups > 1")
-              .select("token", (F.col("groups") > COMMON).cast("int").alias("common")))
-    used = used.join(spread, "token").select("token", "id", "n", "g", "common")
+def _grouped(sets: DataFrame) -> DataFrame:
+    """(id, group): texts with the same smallest hash, in groups of about GROUP_SHINGLES in all."""
+    keyed = sets.select("id", "n", F.col("kin").alias("key"))
+    parts = keyed.groupBy("key").agg(F.ceil(F.sum("n") / GROUP_SHINGLES).alias("parts"))
+    return keyed.join(parts, "key").select("id", F.xxhash64("key", F.pmod(F.xxhash64("id"), F.col("parts"))).alias("group"))
+
+
+def _open_groups(low: DataFrame, sets: DataFrame, grouped: DataFrame, joined: DataFrame, percent: int) -> DataFrame:
+    """Pairs (p, q) of groups that may hold similar texts which are not connected yet."""
+    used = (low.join(sets.select("id", "n"), "id").join(grouped, "id").join(joined, "id", "left")
+            .withColumn("g", F.coalesce("component", "id")))
+    spread = (used.select("token", "g").distinct().groupBy("token").agg(F.count("*").alias("c")).where("c > 1")
+              .select("token", (F.col("c") > COMMON).cast("int").alias("common")))
+    used = used.join(spread, "token").select("token", "id", "n", "group", "g", "common")
     # A text whose hits could all be common shingles must be compared on those too, but only
     # with other such texts; every other text shares a rarer shingle with each partner.
     load = (used.groupBy("id").agg(F.sum("common").alias("load"), F.first("n").alias("n"))
             .select("id", "load", _least_common(F.col("n"), percent).alias("least")))
-    used = used.join(load, "id").withColumn("heavy", F.col("load") >= F.col("least")).where("common = 0 or heavy")
-    matrix = used.select("token", F.col("g").alias("other")).distinct()
-    bound = F.when(F.first("heavy"), 1).otherwise(F.first("least") - F.first("load"))
-    reached = (used.join(matrix, "token").where("other < g").groupBy("id", "other", "n")
-               .agg(F.count("*").alias("hits"), bound.alias("bound")).where("hits >= bound"))
-    members = (sets.select(F.col("id").alias("b"), F.col("n").alias("m")).join(group.withColumnRenamed("id", "b"), "b", "left")
-               .select("b", "m", F.coalesce("component", "b").alias("other")))
-    return (reached.join(members, "other").where(f"100 * least(n, m) >= {percent} * greatest(n, m)")
-            .select(F.col("id").alias("a"), "b"))
+    used = written(used.join(load, "id").withColumn("heavy", F.col("load") >= F.col("least")).where("common = 0 or heavy"), "matrix")
+    matrix = (used.groupBy("token", F.col("group").alias("other"))
+              .agg(F.min("g").alias("from"), F.max("g").alias("to")))
+    return (used.join(matrix, "token").where("other <= group and (from <> g or to <> g)")
+            .groupBy("id", "group", "other", "heavy", "least", "load")
+            .agg(F.count("*").alias("hits"), F.sum("common").alias("shared"))
+            .where("hits >= least or hits > shared and (heavy or hits >= least - load)")
+            .select(F.col("group").alias("p"), F.col("other").alias("q")).distinct())
+
+
+def _compare(percent: int):
+    """Link the similar texts of two groups; of each connected lot only as many links as it needs."""
+    def side(row) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        ids = row.field("id").to_numpy()
+        size = np.diff(row.field("value").offsets.to_numpy())
+        return ids, size, np.repeat(np.arange(len(ids)), size), row.field("value").flatten().to_numpy()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                (one, n, r, v), (two, m, s, w) = (side(batch.column(c)[i].values) for c in ("v", "w"))
+                shared = np.intersect1d(v, w)
+                both = np.zeros((len(one), len(two)), np.float32)
+                for at in range(0, len(shared), 8192):
+                    part = shared[at:at + 8192]
+                    left, right = (_incidence(part, row, value, rows) for row, value, rows in ((r, v, len(one)), (s, w, len(two))))
+                    both += left @ right.T
+                near = 100 * both >= percent * (n[:, None] + m[None, :] - both)
+                near &= one[:, None] != two[None, :]
+                a, b = _spanning(near, one, two)
+                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+    return run
+
+
+def _incidence(tokens: np.ndarray, row: np.ndarray, value: np.ndarray, rows: int) -> np.ndarray:
+    at = np.minimum(np.searchsorted(tokens, value), len(tokens) - 1)
+    hit = tokens[at] == value
+    out = np.zeros((rows, len(tokens)), np.float32)
+    out[row[hit], at[hit]] = 1
+    return out
+
+
+def _spanning(near: np.ndarray, one: np.ndarray, two: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect what ``near`` connects, at most one for each text."""
+    open_, a, b = near.any(1), [], []
+    while open_.any():
+        rows = np.zeros(len(one), bool)
+        rows[np.argmax(open_)] = True
+        columns = np.zeros(len(two), bool)
+        while True:
+            new = near[rows].any(0) & ~columns
+            if not new.any():
+                break
+            columns |= new
+            rows |= near[:, new].any(1)
+        open_ &= ~rows
+        ids = np.concatenate([one[rows], two[columns]])
+        a.append(ids[ids != ids.min()])
+        b.append(np.full(len(a[-1]), ids.min()))
+    return tuple(np.concatenate(x) if x else np.zeros(0, np.int64) for x in (a, b))
+
+
+def _group_links(pairs: DataFrame, sets: DataFrame, grouped: DataFrame, percent: int) -> DataFrame:
+    members = written(sets.join(grouped, "id").groupBy("group").agg(F.collect_list(F.struct("id", "value")).alias("m")), "groups")
+    one, two = (members.select(F.col("group").alias(g), F.col("m").alias(c)) for g, c in (("p", "v"), ("q", "w")))
+    return written(pairs.join(one, "p").join(two, "q").select("v", "w")
+                   .mapInArrow(_compare(percent), "a bigint, b bigint"), "group_links")
 
 
 def join_similar(documents: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 4,
@@ -153,13 +221,23 @@ def join_similar(documents: DataFrame, key: str = "doc_id", text: str = "text",
     suspects = (low.groupBy("id").agg(F.count("*").alias("c")).join(sizes, "id")
                 .where(F.col("c") >= _least_common(F.col("n"), percent)).select("id"))
     sets = written(docs.join(suspects, "id").mapInArrow(
-        _sets(shingle), "id bigint, n bigint, keys array<bigint>, value array<bigint>"), "shingle_sets")
+        _sets(shingle), "id bigint, n bigint, kin bigint, keys array<bigint>, value array<bigint>"), "shingle_sets")
 
     alike = sets.select("id", F.posexplode("keys").alias("round", "key"))
     leaders = alike.groupBy("round", "key").agg(F.min("id").alias("b"), F.count("*").alias("c")).where("c > 1")
     near = alike.join(leaders, ["round", "key"]).where("id <> b").select(F.col("id").alias("a"), "b").distinct()
     links = _links(near, sets, percent)
-    more = _links(_candidates(low, sets, components(links), percent), sets, percent)
+    # Members too far from the first leader of a large group may be near another one.
+    group = written(components(links), "connected_texts")
+    placed = alike.join(group, "id", "left").withColumn("g", F.coalesce("component", "id"))
+    others = (placed.groupBy("round", "key").agg(F.min("g").alias("low"), F.max("g").alias("high"),
+                                                 F.min(F.struct(F.xxhash64("id", "round"), "id", "g")).alias("x"))
+              .where("low < high").select("round", "key", F.col("x.id").alias("b"), F.col("x.g").alias("h")))
+    near = placed.join(others, ["round", "key"]).where("g <> h").select(F.col("id").alias("a"), "b").distinct()
+    links = links.unionByName(_links(near, sets, percent))
+    grouped = written(_grouped(sets), "token_groups")
+    opened = _open_groups(low, sets, grouped, components(links), percent)
+    more = _group_links(opened, sets, grouped, percent)
     joined = components(links.unionByName(more))
     merged = first.join(joined, first["rep"] == joined["id"], "left").select(*prints, F.coalesce("component", "rep").alias("c"))
     kind = documents.schema[key].dataType.simpleString()

@@ -13,7 +13,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,7 +63,7 @@ def _anchors(window: int):
 def _pieces(window: int):
     """Cut texts into pieces around the anchors listed for them."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batch.filter(pc.is_valid(batch.column("shared"))) for batch in batches):
+        for part in slices(batches):
             words = split_words(part.column("text"))
             hashes = word_hashes(words)
             at, anchor = window_anchors(words, hashes, window)
@@ -176,19 +175,19 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
     shards = anchors.count() // SHARD_ANCHORS + 1
     shared = (anchors.groupBy("anchor").agg(F.min("id").alias("a"), F.max("id").alias("b"), F.count("*").alias("n"))
               .where("a < b").select("anchor", (F.col("n") > CROWDED).alias("crowded")))
-    listed = (anchors.join(shared, "anchor").groupBy("id")
-              .agg(F.collect_set("anchor").alias("shared"),
-                   F.collect_set(F.when(F.col("crowded"), F.col("anchor"))).alias("crowded")))
-    # Both joins with the texts are outer ones, so that the texts are shuffled once for the two.
-    pieces = (docs.join(listed, "id", "left")
+    listed = written(anchors.join(shared, "anchor").groupBy("id")
+                     .agg(F.collect_set("anchor").alias("shared"),
+                          F.collect_set(F.when(F.col("crowded"), F.col("anchor"))).alias("crowded")), "shared_anchors")
+    pieces = (docs.join(listed, "id")
               .mapInArrow(_pieces(window), "id bigint, first bigint, many bigint, route bigint, key bigint, body binary"))
-    distinct = (pieces.groupBy("route", "key").agg(F.min("id").alias("owner"), F.first("body").alias("body"))
-                .withColumn("shard", F.pmod(F.xxhash64("route"), F.lit(shards))))
-    searched = distinct.groupBy("shard").applyInArrow(_search(window), "route bigint, key bigint, owner bigint, again bigint")
-    found = (pieces.select("id", "first", "many", "route", "key").join(searched, ["route", "key"])
-             .select("id", "first", F.when(F.col("id") > F.col("owner"), F.expr("shiftleft(1L, cast(many as int)) - 1"))
-                     .otherwise(F.col("again")).alias("again"))
-             .where("again <> 0").groupBy("id").agg(F.collect_list(F.struct("first", "again")).alias("found")))
+    distinct = written(pieces.groupBy("route", "key").agg(F.min("id").alias("owner"), F.first("body").alias("body"))
+                       .withColumn("shard", F.pmod(F.xxhash64("route"), F.lit(shards))), "pieces")
+    searched = written(distinct.groupBy("shard").applyInArrow(
+        _search(window), "route bigint, key bigint, owner bigint, again bigint"), "searched_pieces")
+    found = written(pieces.select("id", "first", "many", "route", "key").join(searched, ["route", "key"])
+                    .select("id", "first", F.when(F.col("id") > F.col("owner"), F.expr("shiftleft(1L, cast(many as int)) - 1"))
+                            .otherwise(F.col("again")).alias("again"))
+                    .where("again <> 0").groupBy("id").agg(F.collect_list(F.struct("first", "again")).alias("found")), "repeats")
     kind = documents.schema[key].dataType.simpleString()
     return (docs.join(found, "id", "left")
             .select("id", "text", F.coalesce("found", F.array().cast("array<struct<first:bigint,again:bigint>>")).alias("found"))

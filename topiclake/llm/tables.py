@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import uuid
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,11 @@ def written(rows: DataFrame, name: str) -> DataFrame:
     """Write ``rows`` to a new folder below the checkpoint folder and read them back.
 
     Later steps then start from the files: an executor lost on the way costs no earlier step.
+    Spark deletes the shuffle files of a finished step once nothing refers to its plan, which it
+    only notices when the JVM collects garbage; asking for that here keeps disks from filling.
     """
     path = f"{checkpoint_root(rows.sparkSession)}/topiclake/{name}-{uuid.uuid4().hex[:12]}"
     rows.write.parquet(path)
+    gc.collect()
+    rows.sparkSession.sparkContext._jvm.System.gc()
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
