@@ -2,23 +2,28 @@
 
 from __future__ import annotations
 
-import gc
 import uuid
 
 from pyspark.sql import DataFrame
 
 from topiclake.session import checkpoint_root
 
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def written(rows: DataFrame, name: str) -> DataFrame:
     """Write ``rows`` to a new folder below the checkpoint folder and read them back.
 
     Later steps then start from the files: an executor lost on the way costs no earlier step.
-    Spark deletes the shuffle files of a finished step once nothing refers to its plan, which it
-    only notices when the JVM collects garbage; asking for that here keeps disks from filling.
+    Spark would keep the shuffle files of this finished step as long as the session holds its
+    plan; they are deleted with the write, so that disks hold one step at a time.
     """
-    path = f"{checkpoint_root(rows.sparkSession)}/topiclake/{name}-{uuid.uuid4().hex[:12]}"
-    rows.write.parquet(path)
-    gc.collect()
-    rows.sparkSession.sparkContext._jvm.System.gc()
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    path = f"{checkpoint_root(spark)}/topiclake/{name}-{uuid.uuid4().hex[:12]}"
+    before = spark.conf.get(CLEAN_UP)
+    spark.conf.set(CLEAN_UP, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        spark.conf.set(CLEAN_UP, before)
+    return spark.read.schema(rows.schema).parquet(path)
