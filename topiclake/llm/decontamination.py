@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 LARGEST_BENCHMARK = 64 << 20
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -25,7 +25,7 @@ def normalised(text: Column) -> Column:
 
 
 def _words(text: Column) -> Column:
-    return F.coalesce(F.regexp_extract_all(normalised(text), F.lit(WORD), F.lit(0)), F.array().cast("array<string>"))
+    return F.coalesce(F.array_remove(F.split(normalised(text), BETWEEN_WORDS), ""), F.array().cast("array<string>"))
 
 
 def _windows(words: Column, size: Column) -> Column:
