@@ -57,10 +57,9 @@ def start_positions(log: DataFrame, commits: DataFrame, group: str, topic: str,
         .otherwise(F.lit("latest" if policy == "latest" else "earliest")).alias("source"))
     if policy == "none":
         # Fails the job, naming a partition that has no committed position.
-        out = out.withColumn("start_offset", F.when(
-            F.col("source") == "committed", F.col("start_offset")).otherwise(
+        out = out.where(F.when(F.col("source") == "committed", F.lit(True)).otherwise(
             F.raise_error(F.concat(F.lit(f"no committed position for group {group} on {topic} partition "),
-                                   F.col("partition").cast("string")))).cast("bigint"))
+                                   F.col("partition").cast("string")))).cast("boolean"))
     return out
 
 

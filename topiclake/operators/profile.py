@@ -7,6 +7,8 @@ partition costs no more than any other group.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from topiclake.operators.ordered import number_rows, previous_row, running_max_b
 
 # Offsets per chunk when ordered work is split inside one topic partition.
 OFFSET_CHUNK = 1 << 16
+MOST_COUNTERS = 1_000_000
 
 
 def _bytes(c: str) -> F.Column:
@@ -111,22 +114,16 @@ def partition_skew(log: DataFrame) -> DataFrame:
              "max_bytes", F.col("hottest_partition").cast("int"))
 
 
-def approx_distinct_keys(log: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
-    """Distinct keys per topic partition from a HyperLogLog++ sketch.
+def approx_distinct_keys(log: DataFrame, lg_entries: int = 14) -> DataFrame:
+    """Distinct keys per topic partition from one theta sketch each.
 
-    Groups whose estimate is small are counted exactly; that second pass
-    shuffles at most ``exact_below`` keys per group and map task.
+    The sketch counts exactly until it holds 2 ** ``lg_entries`` keys and is off by about one
+    in the root of that number beyond. The prefix keeps an empty key countable.
     """
-    est = log.groupBy("topic", "partition").agg(
+    keys = f"theta_sketch_estimate(theta_sketch_agg(concat('k', hex(key)), {int(lg_entries)}))"
+    return log.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("records"),
-        F.approx_count_distinct("key", rsd).alias("approx"))
-    small = est.where(F.col("approx") <= exact_below).select("topic", "partition")
-    exact = (log.where(F.col("key").isNotNull()).join(small, ["topic", "partition"], "left_semi")
-             .groupBy("topic", "partition").agg(F.countDistinct("key").alias("exact")))
-    return (est.join(exact, ["topic", "partition"], "left")
-            .select("topic", "partition", "records",
-                    F.when(F.col("approx") <= exact_below, F.coalesce(F.col("exact"), F.lit(0)))
-                    .otherwise(F.col("approx")).cast("bigint").alias("keys_estimate")))
+        F.coalesce(F.expr(keys), F.lit(0)).cast("bigint").alias("keys_estimate"))
 
 
 def value_size_quantiles(log: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -141,18 +138,22 @@ def value_size_quantiles(log: DataFrame, accuracy: int = 10000) -> DataFrame:
                     "max_bytes")
 
 
-def approx_hot_keys(log: DataFrame, threshold: float = 0.01, candidates: int = 200,
-                    tracked: int = 10000) -> DataFrame:
+def approx_hot_keys(log: DataFrame, threshold: float = 0.01) -> DataFrame:
     """Keys holding at least ``threshold`` of their topic's records.
 
-    A frequent-items sketch per topic (``approx_top_k``, at most ``tracked``
-    counters per task, merged map-side) names up to ``candidates`` keys; only
-    those candidates are then counted exactly.  Keys are sketched by the hex
-    text of their bytes.
+    A frequent-items sketch per topic (``approx_top_k``, merged map-side)
+    names candidates, which are then counted exactly.  At most 1 / threshold
+    keys can qualify; twice as many are named, from enough counters that no
+    key's count is off by half the threshold.  A threshold too small for the
+    sketch is an error.  Keys are sketched by the hex text of their bytes.
     """
+    candidates = math.ceil(2 / threshold)
+    tracked = max(10_000, 10 * candidates)
+    if tracked > MOST_COUNTERS:
+        raise ValueError(f"a threshold of {threshold} needs {tracked} counters; the sketch holds {MOST_COUNTERS}")
     keyed = log.where(F.col("key").isNotNull()).select("topic", F.hex("key").alias("_k"))
     top = keyed.groupBy("topic").agg(
-        F.expr(f"approx_top_k(_k, {int(candidates)}, {int(tracked)})").alias("_top"))
+        F.expr(f"approx_top_k(_k, {candidates}, {tracked})").alias("_top"))
     cand = top.select("topic", F.explode("_top.item").alias("_k")).select("topic", F.unhex("_k").alias("key"))
     # At most `candidates` keys per topic, so the candidate list is broadcast.
     counts = (log.join(F.broadcast(cand), ["topic", "key"], "left_semi")

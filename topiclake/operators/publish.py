@@ -48,7 +48,7 @@ def publish(store: TopicStore, rows: DataFrame, topic: str, partitions: int,
     if keyless is None:
         keyless = F.pmod(F.xxhash64(*[F.col(c) for c in order_cols]), F.lit(partitions))
     if timestamp is None:
-        timestamp = F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp")
+        timestamp = F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp")
     staged = rows.select(*[F.col(c) for c in receipt_cols],
                          key.cast("binary").alias("key"), value.cast("binary").alias("value"),
                          timestamp.cast("timestamp").alias("timestamp"))

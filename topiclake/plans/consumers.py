@@ -50,7 +50,7 @@ class GroupRun:
         return G.read_from_positions(self.log, self.starts, self.topic)
 
     def commit(self, read: DataFrame) -> DataFrame:
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        now = dt.datetime.now(dt.timezone.utc)
         new = G.new_commits(read, self.group, now)
         new.write.mode("append").parquet(self.commit_path)
         return self.spark.read.schema(COMMIT_DDL).parquet(self.commit_path)
@@ -160,7 +160,7 @@ def offset_commit_seek(spark: SparkSession, folder: str, group: str = "order-tra
             .where(F.col("offset") >= F.col("position")).select("topic", "partition", "offset"))
     read.write.mode("overwrite").parquet(f"{root}/read")
     got = spark.read.parquet(f"{root}/read")
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    now = dt.datetime.now(dt.timezone.utc)
     ends = got.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("_end"))
     (pos.join(ends, ["topic", "partition"], "left")
      .select(F.lit(group).alias("group_id"), "topic", "partition",
@@ -190,10 +190,10 @@ def error_policy(spark: SparkSession, folder: str, policy: str = "skip") -> Data
     classed = classify(read_log(spark, folder), TOPIC_SCHEMAS).select("topic", "partition", "offset", "error")
     if policy == "fail":
         # Stops the job at a bad record, naming it.
-        return classed.withColumn("error", F.when(F.col("error").isNull(), F.col("error")).otherwise(
+        return classed.where(F.when(F.col("error").isNull(), F.lit(True)).otherwise(
             F.raise_error(F.concat(F.lit("bad record "), F.col("topic"), F.lit("/"), F.col("partition").cast("string"),
                                    F.lit("@"), F.col("offset").cast("string"), F.lit(": "), F.col("error")))
-            .cast("string")))
+            .cast("boolean")))
     if policy != "skip":
         raise ValueError(f"unknown error policy {policy!r}")
     root = job_dir(spark, "error_policy")
