@@ -23,7 +23,7 @@ from topiclake.llm.tables import written
 from topiclake.llm.textbatch import gram_hashes, lists, mix, signed, slices, split_words, starts_inside, word_hashes
 
 COMMON = 64  # connected texts or sets of them that share a shingle before it counts as a common one
-GROUP_SHINGLES = 65_536
+GROUP_SHINGLES, GROUP_TEXTS = 262_144, 2048  # about the most in one group: larger ones are split
 ROUNDS = 6
 SPARE = 10  # a tenth of its shingles more than a text must send: common ones then rarely decide
 
@@ -77,7 +77,8 @@ def _sets(n: int):
             low = [np.minimum.reduceat(mix(value + np.uint64(r)), starts) for r in range(2 * ROUNDS)]
             keys = np.column_stack([signed(mix(low[2 * r]) + low[2 * r + 1]) for r in range(ROUNDS)])
             yield pa.RecordBatch.from_arrays(
-                [part.column("id"), pa.array(count), pa.array(signed(low[0])), lists(keys.ravel(), np.full(len(count), ROUNDS)),
+                [part.column("id"), pa.array(count),
+                 *(lists(x.ravel(), np.full(len(count), ROUNDS)) for x in (signed(np.column_stack(low[::2])), keys)),
                  lists(signed(value), count)], ["id", "n", "kin", "keys", "value"])
     return run
 
@@ -113,14 +114,21 @@ def _least_common(n: Column, percent: int) -> Column:
 
 
 def _grouped(sets: DataFrame) -> DataFrame:
-    """(id, group): texts with the same smallest hash, in groups of about GROUP_SHINGLES in all."""
-    keyed = sets.select("id", "n", F.col("kin").alias("key"))
-    parts = keyed.groupBy("key").agg(F.ceil(F.sum("n") / GROUP_SHINGLES).alias("parts"))
+    """(id, group): similar texts, in groups of bounded size.
+
+    Of several smallest hashes each text follows the one that most texts have, so that a large
+    family ends up in few groups, also where its members differ too much to be linked.
+    """
+    kin = sets.select("id", "n", F.explode("kin").alias("key"))
+    held = kin.groupBy("key").agg(F.count("*").alias("c"))
+    keyed = kin.join(held, "key").groupBy("id", "n").agg(F.max(F.struct("c", "key"))["key"].alias("key"))
+    parts = keyed.groupBy("key").agg(_parts(F.col("n")).alias("parts"))
     return keyed.join(parts, "key").select("id", F.xxhash64("key", F.pmod(F.xxhash64("id"), F.col("parts"))).alias("group"))
 
 
 def _open_groups(low: DataFrame, sets: DataFrame, grouped: DataFrame, joined: DataFrame, percent: int) -> DataFrame:
-    """Pairs (p, q) of groups that may hold similar texts which are not connected yet."""
+    """(id, group): the groups that each text must be compared with, as they may hold similar
+    texts which are not connected to it yet. Of two groups only one's texts ask for the other."""
     used = (low.join(sets.select("id", "n"), "id").join(grouped, "id").join(joined, "id", "left")
             .withColumn("g", F.coalesce("component", "id")))
     spread = (used.select("token", "g").distinct().groupBy("token").agg(F.count("*").alias("c")).where("c > 1")
@@ -137,11 +145,11 @@ def _open_groups(low: DataFrame, sets: DataFrame, grouped: DataFrame, joined: Da
             .groupBy("id", "group", "other", "heavy", "least", "load")
             .agg(F.count("*").alias("hits"), F.sum("common").alias("shared"))
             .where("hits >= least or hits > shared and (heavy or hits >= least - load)")
-            .select(F.col("group").alias("p"), F.col("other").alias("q")).distinct())
+            .select("id", F.col("other").alias("group")))
 
 
 def _compare(percent: int):
-    """Link the similar texts of two groups; of each connected lot only as many links as it needs."""
+    """Link the similar texts of two lots; of each connected lot only as many links as it needs."""
     def side(row) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         ids = row.field("id").to_numpy()
         size = np.diff(row.field("value").offsets.to_numpy())
@@ -192,10 +200,21 @@ def _spanning(near: np.ndarray, one: np.ndarray, two: np.ndarray) -> tuple[np.nd
     return tuple(np.concatenate(x) if x else np.zeros(0, np.int64) for x in (a, b))
 
 
-def _group_links(pairs: DataFrame, sets: DataFrame, grouped: DataFrame, percent: int) -> DataFrame:
-    members = written(sets.join(grouped, "id").groupBy("group").agg(F.collect_list(F.struct("id", "value")).alias("m")), "groups")
-    one, two = (members.select(F.col("group").alias(g), F.col("m").alias(c)) for g, c in (("p", "v"), ("q", "w")))
-    return written(pairs.join(one, "p").join(two, "q").select("v", "w")
+def _parts(n: Column) -> Column:
+    """Into how many parts texts with ``n`` shingles each are split."""
+    return F.ceil(F.greatest(F.sum(n) / GROUP_SHINGLES, F.count("*") / GROUP_TEXTS))
+
+
+def _group_links(opened: DataFrame, sets: DataFrame, grouped: DataFrame, percent: int) -> DataFrame:
+    """Compare every opened group with the texts that ask for it, many texts at a time."""
+    opened = written(opened, "opened_groups")
+    text = F.struct("id", "value")
+    members = sets.join(grouped, "id").groupBy("group").agg(F.collect_list(text).alias("w"))
+    parts = opened.join(sets.select("id", "n"), "id").groupBy("group").agg(_parts(F.col("n")).alias("parts"))
+    asking = (opened.join(parts, "group").withColumn("part", F.pmod(F.xxhash64("id", "group"), F.col("parts")))
+              .join(sets.select("id", "value"), "id").groupBy("group", "part").agg(F.collect_list(text).alias("v")))
+    asked = parts.select("group", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")).join(members, "group")
+    return written(asking.join(asked, ["group", "part"]).select("v", "w")
                    .mapInArrow(_compare(percent), "a bigint, b bigint"), "group_links")
 
 
@@ -221,7 +240,7 @@ def join_similar(documents: DataFrame, key: str = "doc_id", text: str = "text",
     suspects = (low.groupBy("id").agg(F.count("*").alias("c")).join(sizes, "id")
                 .where(F.col("c") >= _least_common(F.col("n"), percent)).select("id"))
     sets = written(docs.join(suspects, "id").mapInArrow(
-        _sets(shingle), "id bigint, n bigint, kin bigint, keys array<bigint>, value array<bigint>"), "shingle_sets")
+        _sets(shingle), "id bigint, n bigint, kin array<bigint>, keys array<bigint>, value array<bigint>"), "shingle_sets")
 
     alike = sets.select("id", F.posexplode("keys").alias("round", "key"))
     leaders = alike.groupBy("round", "key").agg(F.min("id").alias("b"), F.count("*").alias("c")).where("c > 1")
