@@ -85,6 +85,13 @@ def test_json_value_accepts_exactly_one_value(spark, text, kind):
     assert (got.split("<")[0] if got else None) == kind
 
 
+def test_a_text_cannot_end_its_own_value_early(spark):
+    # Made-up texts that close the array in which the parser wraps them.
+    texts = ['{"a":1},"end-of-value-7f3a"] junk', '{"a":1},"0"]', '{"a":1}]']
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert rows.where(J.json_value(F.col("t")).isNotNull()).isEmpty()
+
+
 def test_repeated_member_keeps_last_value(spark):
     df = spark.createDataFrame([('{"user":"a","user":"b"}',)], "t string")
     assert df.select(J.member_string(J.json_object(F.col("t")), "user")).first()[0] == "b"

@@ -131,6 +131,7 @@ def test_group_rerun_reads_nothing_new(spark, tmp_path):
 
 def test_send_chains_with_dangling_links_and_loops(spark):
     rows = [(1, None), (2, 1), (3, 2), (4, 3), (5, 99), (6, 5), (7, 8), (8, 7), (9, 9)] + \
+           [(21, 23), (23, 22), (22, 25), (25, 21), (26, 23), (27, 26)] + \
            [(100 + i, 100 + i - 1 if i else None) for i in range(13)]
     df = spark.createDataFrame([(a, r, "c", 1, "t", None, None, T0, None, None, None, None) for a, r in rows],
                                "attempt_id bigint, retry_of bigint, client_id string, attempt int, topic string, "
@@ -140,6 +141,7 @@ def test_send_chains_with_dangling_links_and_loops(spark):
     assert got[4] == (1, 3, 4) and got[6] == (5, 1, 2) and got[9] == (9, 0, 1)
     assert got[112] == (100, 12, 13)
     assert got[7][0] == got[8][0] == 7
+    assert [got[a] for a in (21, 25, 22, 23, 26, 27)] == [(21, depth, 6) for depth in range(6)]
 
 
 def test_metrics_parse_edge_cases(spark):

@@ -4,7 +4,8 @@ Spark's JSON readers stop after the first value and ignore what follows, so
 ``{"a":1} x`` would parse.  To accept a text only when it holds exactly one
 JSON value, it is wrapped as ``[text, "<sentinel>"]``: the wrapped array has
 exactly two elements, the second being the sentinel, only when the text is
-one complete value with nothing before or after it but white space.
+one complete value with nothing before or after it but white space. The
+sentinel is a hash of the text, so a text cannot hold its own.
 """
 
 from __future__ import annotations
@@ -12,9 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Marker appended after the text; a value can only end exactly before it.
-_SENTINEL = "end-of-value-7f3a"
-
 INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
@@ -48,13 +46,13 @@ def let(value: Column, body) -> Column:
 def json_value(text: Column | str) -> Column:
     """VARIANT of the single JSON value held by ``text``; null otherwise."""
     t = _c(text)
-    wrapped = F.call_function(
-        "try_parse_json", F.concat(F.lit("["), t, F.lit(f',"{_SENTINEL}"]')))
+    sentinel = F.hex(F.xxhash64(t))
+    wrapped = F.call_function("try_parse_json", F.concat(F.lit("["), t, F.lit(',"'), sentinel, F.lit('"]')))
     elems = F.call_function("try_variant_get", wrapped, F.lit("$"), F.lit("array<variant>"))
 
     def pick(e: Column) -> Column:
         ok = (F.size(e) == 2) & (
-            F.call_function("try_variant_get", e[1], F.lit("$"), F.lit("string")) == F.lit(_SENTINEL))
+            F.call_function("try_variant_get", e[1], F.lit("$"), F.lit("string")) == sentinel)
         return F.when(ok, e[0])
     return F.when(t.isNotNull(), let(elems, pick))
 

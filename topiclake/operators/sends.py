@@ -62,8 +62,8 @@ def _jump(links: DataFrame, max_rounds: int = 64) -> DataFrame:
 def chains(send_log: DataFrame) -> DataFrame:
     """attempt_id, root_attempt_id, depth, chain_size for every distinct attempt.
 
-    Links inside a loop of retry_of that point to a larger attempt_id are
-    cut, so every loop ends at an attempt that then starts its chain.
+    In a loop of retry_of the link of the smallest attempt_id does not count,
+    so a loop and all that leads into it have that attempt as their root.
     """
     return _chains_of(distinct_attempts(send_log))
 
@@ -75,15 +75,29 @@ def _chains_of(att: DataFrame) -> DataFrame:
                                              F.col("depth").cast("int"), "chain_size")
 
 
+def _loop_heads(links: DataFrame) -> DataFrame:
+    """The smallest attempt of every loop, given the attempts that lead into loops.
+
+    Each round doubles the walked distance and keeps the smallest attempt passed. Once every
+    walk is longer than there are attempts, all walks end inside loops and reach all of them.
+    """
+    state = links.select("attempt_id", F.col("parent").alias("jump"), F.col("attempt_id").alias("low")).checkpoint()
+    for _ in range(state.count().bit_length()):
+        state = state.alias("a").join(state.alias("b"), F.col("a.jump") == F.col("b.attempt_id")).select(
+            "a.attempt_id", "b.jump", F.least("a.low", "b.low").alias("low")).checkpoint()
+    inside = state.select(F.col("jump").alias("attempt_id")).distinct()
+    return state.where("low = attempt_id").join(inside, "attempt_id").select("attempt_id")
+
+
 def _resolve(att: DataFrame) -> DataFrame:
     """(attempt_id, root, depth, resolved) of distinct attempts, loops cut."""
     links = _parents(att)
     jumped = _jump(links)
-    if jumped.where(~F.col("resolved")).limit(1).count() > 0:
-        looped = jumped.where(~F.col("resolved")).select("attempt_id", F.lit(True).alias("_loop"))
-        links = links.join(looped, "attempt_id", "left").select(
-            "attempt_id", F.when(F.col("_loop") & (F.col("parent") > F.col("attempt_id")), F.lit(None))
-            .otherwise(F.col("parent")).alias("parent"))
+    looped = jumped.where(~F.col("resolved")).select("attempt_id")
+    if not looped.isEmpty():
+        heads = _loop_heads(links.join(looped, "attempt_id")).withColumn("_head", F.lit(True))
+        links = links.join(heads, "attempt_id", "left").select(
+            "attempt_id", F.when(F.col("_head").isNull(), F.col("parent")).alias("parent"))
         jumped = _jump(links)
     return jumped
 
