@@ -156,5 +156,26 @@ def encode_json(*cols: Column | str) -> Column:
 
 
 def compact_json(v: Column) -> Column:
-    """Compact JSON text of a VARIANT."""
+    """Compact JSON text of a VARIANT, whose members are in order of name."""
     return F.call_function("to_json", v)
+
+
+def _members(text: Column) -> Column:
+    """How many members all objects in a JSON text have: its colons outside strings."""
+    bare = F.regexp_replace(F.regexp_replace(text, r"\\.", ""), '"[^"]*+"', "")
+    return F.length(F.regexp_replace(bare, "[^:]+", ""))
+
+
+def ordered_json(text: Column, v: Column) -> Column:
+    """Compact text of a JSON object or array with all members in their own order.
+
+    ``v`` is the VARIANT of ``text``. A repeated member keeps its first place and its last
+    value; only there, values nested below the outermost object are in order of name.
+    """
+    own = F.get_json_object(text, "$")
+    values = F.call_function("try_variant_get", v, F.lit("$"), F.lit("map<string,variant>"))
+    once = F.transform(F.array_distinct(F.json_object_keys(text)), lambda k: F.concat(
+        compact_json(k.cast("variant")), F.lit(":"), F.coalesce(compact_json(F.element_at(values, k)), F.lit("null"))))
+    return (F.when(_members(own) == _members(compact_json(v)), own)
+            .when(is_object(v), F.concat(F.lit("{"), F.array_join(once, ","), F.lit("}")))
+            .otherwise(compact_json(v)))

@@ -135,7 +135,7 @@ class CatalogTable:
                 either(F.greatest, "_name_null"), either(F.greatest, "_name_set"))
         # Materialize before overwriting the buckets the batch touched.
         merged = merged.checkpoint()
-        merged.write.mode("overwrite").partitionBy("_bucket").parquet(self.rows_path)
+        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(self.rows_path)
         latest = batch_snapshots.agg(F.max("fetched_at").alias("as_of")).first()["as_of"]
         prev = self.as_of()
         as_of = max(x for x in (latest, prev) if x is not None) if (latest or prev) else None

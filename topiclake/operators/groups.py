@@ -7,9 +7,14 @@ joined to it without moving the log more than once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterable
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from topiclake.functions.jsonval import compact_json
 from topiclake.operators.ordered import count_below, previous_row
 
 GROUP_PARTITION = ["group_id", "topic", "partition"]
@@ -63,15 +68,47 @@ def start_positions(log: DataFrame, commits: DataFrame, group: str, topic: str,
     return out
 
 
+def at_or_after(starts: Iterable[tuple[str, int, int]]) -> Column:
+    """A filter for the records from each (topic, partition, offset) on.
+
+    Positions are literals, so the Parquet reader skips row groups read before.
+    """
+    terms = [(F.col("topic") == t) & (F.col("partition") == p) & (F.col("offset") >= o) for t, p, o in starts]
+    while len(terms) > 1:  # pairwise, so that many partitions do not make a deep expression
+        terms = [reduce(or_, terms[i:i + 2]) for i in range(0, len(terms), 2)]
+    return terms[0] if terms else F.lit(False)
+
+
 def read_from_positions(log: DataFrame, starts: DataFrame, topic: str) -> DataFrame:
     """Records of ``topic`` at or after each partition's start offset.
 
-    ``starts`` has one row per partition of one topic; its size is bounded by
-    the topic's partition count, so it is broadcast.
+    ``starts`` has one row per partition of the topic; those rows reach the driver.
     """
-    recs = log.where(F.col("topic") == topic)
-    return (recs.join(F.broadcast(starts.select("partition", "start_offset")), "partition")
-            .where(F.col("offset") >= F.col("start_offset")).drop("start_offset"))
+    return log.where(at_or_after((topic, *row) for row in starts.select("partition", "start_offset").collect()))
+
+
+def reader_offsets(log: DataFrame, commits: DataFrame, policy: str = "earliest") -> DataFrame:
+    """Start and end offsets, as a Kafka reader takes them, of every group's unread records.
+
+    One row per group and topic. Partitions without a valid position start where ``policy``
+    says, in Kafka's notation: -2 for the earliest record, -1 for the latest.
+    """
+    if policy not in ("earliest", "latest"):
+        raise ValueError(f"unknown start policy {policy!r}")
+    known = commits.select("group_id", "topic").distinct().join(
+        partition_bounds(log).select("topic", "partition", "end_offset"), "topic")
+    start = F.when(F.col("position") >= 0, F.col("position")).otherwise(-2 if policy == "earliest" else -1)
+    found = (known.join(latest_commits(commits), GROUP_PARTITION, "full_outer")
+             .select(*GROUP_PARTITION, start.alias("start"), F.coalesce("end_offset", F.lit(0)).alias("end"))
+             .groupBy("group_id", "topic").agg(F.array_sort(F.collect_list(F.struct(
+                 "partition", "start", F.greatest("start", "end").alias("end")))).alias("p")))
+
+    def text(side: str) -> Column:
+        listed = F.transform("p", lambda x: F.concat(F.lit('"'), x["partition"].cast("string"), F.lit('":'),
+                                                     x[side].cast("string")))
+        return F.concat(F.lit("{"), compact_json(F.col("topic").cast("variant")), F.lit(":{"),
+                        F.array_join(listed, ","), F.lit("}}"))
+    return found.select("group_id", "topic", text("start").alias("starting_offsets"), text("end").alias("ending_offsets"))
 
 
 def new_commits(read: DataFrame, group: str, committed_at, member_id: str | None = None) -> DataFrame:
@@ -221,7 +258,7 @@ class PositionsTable:
         else:
             merged = new
         merged = merged.checkpoint()
-        merged.write.mode("overwrite").partitionBy("_bucket").parquet(f"{self.path}/rows")
+        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(f"{self.path}/rows")
 
     def current(self) -> DataFrame:
         return self._read("rows").select(*GROUP_PARTITION, "position", "committed_at", "member_id", "commits")

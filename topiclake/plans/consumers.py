@@ -30,6 +30,21 @@ def _commits(spark: SparkSession, folder: str) -> DataFrame:
         "group_id", "topic", "partition", "next_offset", "committed_at", "member_id")
 
 
+def _with_own_commits(spark: SparkSession, commits: DataFrame, root: str) -> DataFrame:
+    """``commits`` and those that earlier runs wrote below ``root``."""
+    if not path_exists(spark, f"{root}/commits"):
+        return commits
+    return commits.unionByName(spark.read.schema(COMMIT_DDL).parquet(f"{root}/commits"))
+
+
+def _run_folder(spark: SparkSession, root: str) -> str:
+    """A new folder for this run's outputs, next to those of earlier runs."""
+    n = 0
+    while path_exists(spark, f"{root}/run-{n}"):
+        n += 1
+    return f"{root}/run-{n}"
+
+
 class GroupRun:
     """One run of a consumer group over a topic, with its own output folder.
 
@@ -41,9 +56,7 @@ class GroupRun:
                  root: str, policy: str = "earliest"):
         self.spark, self.log, self.group, self.topic, self.root = spark, log, group, topic, root
         self.commit_path = f"{root}/commits"
-        self.history = commits
-        if path_exists(spark, self.commit_path):
-            self.history = commits.unionByName(spark.read.schema(COMMIT_DDL).parquet(self.commit_path))
+        self.history = _with_own_commits(spark, commits, root)
         self.starts = G.start_positions(log, self.history, group, topic, policy)
 
     def read(self) -> DataFrame:
@@ -72,10 +85,7 @@ def food_order_tracker(spark: SparkSession, folder: str, root: str | None = None
     """The order-tracker group on 'orders': decode food orders, skip bad records, commit."""
     root = root or job_dir(spark, "food_order_tracker")
     run = GroupRun(spark, read_log(spark, folder), _commits(spark, folder), "order-tracker", "orders", root)
-    n = 0
-    while path_exists(spark, f"{root}/run-{n}"):
-        n += 1
-    return consume_objects(run, FOOD_ORDER, f"{root}/run-{n}")
+    return consume_objects(run, FOOD_ORDER, _run_folder(spark, root))
 
 
 def post_reader(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,41 +102,50 @@ def post_reader(spark: SparkSession, folder: str) -> DataFrame:
     return keep_rows(checked, F.col("_v").isNotNull(), ["partition", "offset", *decode_members(obj, POST)])
 
 
-def purchase_reader(spark: SparkSession, folder: str) -> DataFrame:
-    """The purchase-loader group on 'purchases', logging each consumed key and value."""
-    root = job_dir(spark, "purchase_reader")
+def purchase_reader(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The purchase-loader group on 'purchases', logging each consumed key and value.
+
+    A later run with the same ``root`` goes on where this one stopped.
+    """
+    root = root or job_dir(spark, "purchase_reader")
     run = GroupRun(spark, read_log(spark, folder), _commits(spark, folder), "purchase-loader", "purchases", root)
     read = run.read()
     out = read.select("partition", "offset", decode_replace("key").alias("key"), decode_replace("value").alias("value"))
     out = out.withColumn("log_line", consumed_purchase_line("purchases", F.col("key"), F.col("value")))
-    out.write.mode("overwrite").parquet(f"{root}/consumed")
+    path = _run_folder(spark, root)
+    out.write.parquet(f"{path}/consumed")
     run.commit(read)
-    return spark.read.parquet(f"{root}/consumed")
+    return spark.read.parquet(f"{path}/consumed")
+
 
+def line_reader(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The line-readers group on test-topic: numbered record blocks and a final total.
 
-def line_reader(spark: SparkSession, folder: str) -> DataFrame:
-    """The line-readers group on test-topic: numbered record blocks and a final total."""
-    root = job_dir(spark, "line_reader")
+    A later run with the same ``root`` goes on where this one stopped, counting from 0 again.
+    """
+    root = root or job_dir(spark, "line_reader")
     run = GroupRun(spark, read_log(spark, folder), _commits(spark, folder), "line-readers", "test-topic", root)
     read = run.read()
     chunk = F.col("partition").cast("bigint") * F.lit(1 << 40) + F.floor(F.col("offset") / OFFSET_CHUNK)
     numbered = number_rows(read, ["partition", "offset"], [], out="n", chunk=chunk)
     out = numbered.select("partition", "offset", "n", record_block(
         F.col("n"), F.col("topic"), F.col("partition"), F.col("offset"), F.col("key"), F.col("value")).alias("block"))
-    out.write.mode("overwrite").parquet(f"{root}/received")
-    spark.read.parquet(f"{root}/received").agg(F.count(F.lit(1)).alias("received")).write.mode(
-        "overwrite").parquet(f"{root}/total")
+    path = _run_folder(spark, root)
+    out.write.parquet(f"{path}/received")
+    received = spark.read.parquet(f"{path}/received")
+    received.agg(F.count(F.lit(1)).alias("received")).write.parquet(f"{path}/total")
     run.commit(read)
-    return spark.read.parquet(f"{root}/received")
+    return received
 
 
 def chat_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Each chat client's messages from its join to its last position, as 'user: message'."""
     log = read_log(spark, folder).where((F.col("topic") == "chat-room") & (F.col("partition") == 0))
-    obj = J.json_object(J.utf8_text("value"))
-    msgs = keep_rows(log.select("offset", obj.alias("_o")), F.col("_o").isNotNull(), [
-        "offset", F.concat(js_member_text(F.col("_o"), "user"), F.lit(": "),
-                           js_member_text(F.col("_o"), "message")).alias("line")])
+    text, obj = F.col("_t"), F.col("_o")
+    parsed = log.select("offset", J.utf8_text("value").alias("_t")).withColumn("_o", J.json_object("_t"))
+    msgs = keep_rows(parsed, obj.isNotNull(), [
+        "offset", F.concat(js_member_text(text, obj, "user"), F.lit(": "),
+                           js_member_text(text, obj, "message")).alias("line")])
     ranges = G.chat_ranges(_commits(spark, folder)).select("group_id", "start_offset", "stop_offset")
     return G.records_in_ranges(msgs, ranges).select("group_id", "offset", "line")
 
@@ -149,17 +168,21 @@ def start_position(spark: SparkSession, folder: str, group: str = "order-tracker
     return G.start_positions(read_log(spark, folder), _commits(spark, folder), group, topic, policy)
 
 
-def offset_commit_seek(spark: SparkSession, folder: str, group: str = "order-tracker") -> DataFrame:
-    """Read from a group's committed positions and commit the position after the batch."""
-    root = job_dir(spark, "offset_commit_seek")
-    log = read_log(spark, folder)
-    latest = G.latest_commits(_commits(spark, folder).where(F.col("group_id") == group))
+def offset_commit_seek(spark: SparkSession, folder: str, group: str = "order-tracker",
+                       root: str | None = None) -> DataFrame:
+    """Read from a group's committed positions and commit the position after the batch.
+
+    A later run with the same ``root`` goes on where this one stopped.
+    """
+    root = root or job_dir(spark, "offset_commit_seek")
+    commits = _with_own_commits(spark, _commits(spark, folder), root)
+    latest = G.latest_commits(commits.where(F.col("group_id") == group))
     pos = latest.where(F.col("position") >= 0).select("topic", "partition", "position")
     # One row per partition the group has committed on.
-    read = (log.join(F.broadcast(pos), ["topic", "partition"])
-            .where(F.col("offset") >= F.col("position")).select("topic", "partition", "offset"))
-    read.write.mode("overwrite").parquet(f"{root}/read")
-    got = spark.read.parquet(f"{root}/read")
+    read = read_log(spark, folder).where(G.at_or_after(pos.collect())).select("topic", "partition", "offset")
+    path = f"{_run_folder(spark, root)}/read"
+    read.write.parquet(path)
+    got = spark.read.parquet(path)
     now = dt.datetime.now(dt.timezone.utc)
     ends = got.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("_end"))
     (pos.join(ends, ["topic", "partition"], "left")
@@ -170,6 +193,11 @@ def offset_commit_seek(spark: SparkSession, folder: str, group: str = "order-tra
     return got
 
 
+def group_reader_offsets(spark: SparkSession, folder: str, policy: str = "earliest") -> DataFrame:
+    """Start and end offsets with which a Kafka reader fetches each group's unread records."""
+    return G.reader_offsets(read_log(spark, folder), _commits(spark, folder), policy)
+
+
 def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Committed position, log end and unread records per group partition."""
     return G.consumer_lag(read_log(spark, folder), _commits(spark, folder))

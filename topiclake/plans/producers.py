@@ -74,15 +74,17 @@ def post_publish(spark: SparkSession, folder: str) -> DataFrame:
         "event_id", "partition", "offset", "author", "content", "created_at")
 
 
+def _purchases(rows: DataFrame, seed: Column) -> DataFrame:
+    """``rows`` with the key ``k`` and value ``v`` of a purchase drawn by a text seed."""
+    def draw(what: str, names: list[str]) -> Column:
+        at = seeded_draw(F.concat(F.lit(f"{what}:"), seed), len(names)) + 1
+        return F.element_at(F.array(*[F.lit(x) for x in names]), at)
+    return rows.withColumn("k", draw("user", PURCHASE_USERS)).withColumn("v", draw("product", PURCHASE_PRODUCTS))
+
+
 def purchase_publish(spark: SparkSession, folder: str) -> DataFrame:
     """One drawn purchase per event, CRC-32 partitioned by key, with a send log line."""
-    users = F.array(*[F.lit(u) for u in PURCHASE_USERS])
-    products = F.array(*[F.lit(p) for p in PURCHASE_PRODUCTS])
-    seed = F.col("event_id").cast("string")
-    ev = _events(spark, folder).select(
-        "event_id", "ts",
-        F.element_at(users, seeded_draw(F.concat(F.lit("user:"), seed), len(PURCHASE_USERS)) + 1).alias("k"),
-        F.element_at(products, seeded_draw(F.concat(F.lit("product:"), seed), len(PURCHASE_PRODUCTS)) + 1).alias("v"))
+    ev = _purchases(_events(spark, folder).select("event_id", "ts"), F.col("event_id").cast("string"))
     root = job_dir(spark, "purchase_publish")
     store = TopicStore(spark, root)
     receipts = publish(store, ev, "purchases", 3, ["event_id"], key=F.col("k"), value=F.col("v"),
@@ -93,6 +95,22 @@ def purchase_publish(spark: SparkSession, folder: str) -> DataFrame:
                            produced_purchase_line("purchases", F.col("k"), F.col("v")).alias("log_line"))
 
 
+def purchases_generate(spark: SparkSession, folder: str, n: int = 10, seed: int = 0) -> DataFrame:
+    """Append ``n`` drawn purchases to the stored 6-partition 'purchases' topic.
+
+    Draws depend on the seed and the purchase's number alone. The report next to the new
+    records counts those produced and those not delivered.
+    """
+    drawn = _purchases(spark.range(n).withColumnRenamed("id", "n"), F.concat(F.lit(f"{seed}:"), F.col("n").cast("string")))
+    root = job_dir(spark, "purchases_generate")
+    store = TopicStore(spark, root, base=read_log(spark, folder))
+    receipts = publish(store, drawn, "purchases", 6, ["n"], key=F.col("k"), value=F.col("v"), receipt_cols=["k", "v"])
+    missing = undelivered(receipts, store, "purchases").count()
+    spark.createDataFrame([(n - missing, missing)], "produced bigint, undelivered bigint").write.parquet(f"{root}/report")
+    return receipts.select("n", F.col("k").alias("key"), F.col("v").alias("value"), "partition", "offset",
+                           produced_purchase_line("purchases", F.col("k"), F.col("v")).alias("log_line"))
+
+
 def topic_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Append purchase events to the stored 6-partition 'purchases' topic."""
     ev = _events(spark, folder).where(F.col("event_type") == "purchase")

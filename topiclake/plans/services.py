@@ -163,12 +163,12 @@ def shop_order_intake(spark: SparkSession, folder: str) -> DataFrame:
     media = F.lower(F.trim(F.split(F.coalesce("content_type", F.lit("")), ";")[0]))
     v = J.json_value(F.col("body"))
     skip_body = (media != "application/json") | F.col("body").isNull() | (F.col("body") == "")
-    decided = req.select("request_id", "received_at", skip_body.alias("_skip"), v.alias("_v"))
+    decided = req.select("request_id", "received_at", "body", skip_body.alias("_skip"), v.alias("_v"))
     decided = decided.select(
         "request_id", "received_at",
         (F.col("_skip") | F.coalesce(J.is_object(F.col("_v")) | J.is_array(F.col("_v")), F.lit(False)))
         .alias("accepted"),
-        F.when(F.col("_skip"), F.lit("{}")).otherwise(J.compact_json(F.col("_v"))).alias("_body"),
+        F.when(F.col("_skip"), F.lit("{}")).otherwise(J.ordered_json(F.col("body"), F.col("_v"))).alias("_body"),
         F.when(F.col("_v").isNull(), F.lit("malformed_json")).otherwise(F.lit("not_object_or_array")).alias("_reason"))
     root = job_dir(spark, "shop_order_intake")
     decided.where(~F.col("accepted")).select("request_id", F.col("_reason").alias("reason")).write.mode(

@@ -15,7 +15,6 @@ SESSION_DEFAULTS = {
     # JSON objects with a repeated member keep the last value, as the
     # producers' own parsers do.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     # A metric line naming one label twice keeps the last value.
     "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
 }
