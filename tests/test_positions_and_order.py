@@ -103,3 +103,14 @@ def test_generated_purchases(spark, sf001):
         assert (r["partition"], r["offset"]) == (part, ends.get(part, 0))
         ends[part] = ends.get(part, 0) + 1
     assert len({(r["key"], r["value"]) for r in many}) == 30
+
+
+def test_commit_batches_are_cut_at_the_middle_of_the_time_span(spark, tmp_path, monkeypatch):
+    """Finding it takes two values of the whole table, not the order of all commit times."""
+    commits = spark.createDataFrame([("g", "t", 0, m, m, "a") for m in (0, 1, 2, 100)],
+                                    "group_id string, topic string, partition int, next_offset long, m long, member_id string")
+    commits.withColumn("committed_at", F.timestamp_seconds("m")).drop("m").write.parquet(f"{tmp_path}/group_commits.parquet")
+    sizes, apply = [], G.PositionsTable.apply
+    monkeypatch.setattr(G.PositionsTable, "apply", lambda self, rows: (sizes.append(rows.count()), apply(self, rows)))
+    assert consumers.commit_positions_merge(spark, str(tmp_path)).first()[3] == 100
+    assert sizes == [3, 1, 4]

@@ -283,9 +283,10 @@ def commit_positions_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the commit history into a current-positions table, in two batches and once more."""
     commits = _commits(spark, folder)
     table = G.PositionsTable(spark, f"{job_dir(spark, 'commit_positions')}")
-    mid = commits.select(F.unix_micros("committed_at").alias("m")).approxQuantile("m", [0.5], 0.0)
-    if mid:
-        t = F.timestamp_micros(F.lit(int(mid[0])))
+    at = F.unix_micros("committed_at")
+    first, last = commits.agg(F.min(at), F.max(at)).first()
+    if first is not None:
+        t = F.timestamp_micros(F.lit((first + last + 1) // 2))
         table.apply(commits.where(F.col("committed_at") < t))
         table.apply(commits.where(F.col("committed_at") >= t))
     table.apply(commits)
