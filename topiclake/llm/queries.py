@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topiclake.llm.bpe import decode_ids, encode_texts, load_tokenizer
 from topiclake.llm.decontamination import find_contamination
 from topiclake.llm.jaccard import join_similar
 from topiclake.llm.language import identify_language
@@ -15,8 +16,10 @@ from topiclake.llm.quality import score_quality
 from topiclake.llm.repeats import remove_repeats
 from topiclake.llm.segmentation import decode, encode_samples
 from topiclake.llm.sharding import shard_documents
+from topiclake.llm.tables import written
 from topiclake.llm.tokencounts import count_tokens
 from topiclake.llm.toxicity import score_toxicity
+from topiclake.llm.vectorcodes import compress_vectors
 from topiclake.llm.vectors import near_vectors
 
 SHARDS = 8
@@ -105,3 +108,30 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     words = F.btrim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "), F.lit(" "))
     return (remove_repeats(_table(spark, folder, "documents"))
             .select("doc_id", "n_words", "n_removed", F.sha2(words.cast("binary"), 256).alias("kept_sha256")))
+
+
+def _digest(text: Column) -> Column:
+    return F.sha2(text.cast("binary"), 256)
+
+
+def merged_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Byte-pair ids of every document, as digests of the ids and of the text they decode to."""
+    model = load_tokenizer(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encoded = encode_texts(_table(spark, folder, "documents"), model).select(
+        "doc_id", "ids", F.size("ids").cast("bigint").alias("n_tokens"),
+        _digest(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"))
+    return decode_ids(encoded, model).select("doc_id", "n_tokens", "ids_sha256", _digest(F.col("text")).alias("decoded_sha256"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """A short code for every vector, its error and that of its label.
+
+    A label's error is null where it exceeds 64 bits.
+    """
+    found, codebooks = compress_vectors(_table(spark, folder, "embeddings"), keep=["label"])
+    coded = written(found, "vector_codes")
+    books = ",".join(str(v) for book in codebooks for entry in book for v in entry)
+    by_label = coded.groupBy(F.col("label").alias("of")).agg(F.try_sum("error").alias("label_error"))
+    code = F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", code.alias("code"), "error", "label_error", _digest(F.lit(books)).alias("codebooks_sha256"))
