@@ -65,3 +65,36 @@ print("kept", metrics_retention(spark, "{tmp_path}").count())
     done = subprocess.run([sys.executable, "-c", code], env=os.environ | {"TZ": "Asia/Tokyo", "PYTHONPATH": os.pathsep.join(sys.path)},
                           capture_output=True, text=True, timeout=200)
     assert "kept 2" in done.stdout, done.stderr[-2000:]
+
+
+@pytest.mark.parametrize("value", ["x" * 100_000, r"\"" * 50_000, "x" * 8000])
+def test_labels_of_any_length_parse(spark, value):
+    from topiclake.operators.metrics import parse_lines
+    scrapes = spark.createDataFrame([("j", "i", dt.datetime(2026, 3, 1), f'up{{a="{value}",b="2"}} 1')],
+                                    "job string, instance string, ts timestamp, body string")
+    row = parse_lines(scrapes).first()
+    assert row.ok and row.labels == {"a": value.replace(r"\"", '"'), "b": "2"}
+
+
+def test_many_labels_parse(spark):
+    from topiclake.operators.metrics import parse_lines
+    labels = ",".join(f'l{i}="{i}"' for i in range(5000))
+    scrapes = spark.createDataFrame([("j", "i", dt.datetime(2026, 3, 1), f"up{{{labels},}} 1")],
+                                    "job string, instance string, ts timestamp, body string")
+    row = parse_lines(scrapes).first()
+    assert row.ok and len(row.labels) == 5000
+
+
+def test_integers_of_any_size_are_integers(spark):
+    from topiclake.functions import jsonval as J
+    texts = {"99999999999999999999": None, "1" * 60: None, "2.0": "schema_mismatch", "1e2": "schema_mismatch", "5": None, "null": None,
+             '"5"': "schema_mismatch", "99999999999999999999.0": "schema_mismatch"}
+    frame = spark.createDataFrame([(t, f'{{"quantity": {t}}}'.encode()) for t in texts], "t string, value binary")
+    assert {r.t: r.e for r in frame.select("t", J.error_class("value", {"quantity": "integer"}).alias("e")).collect()} == texts
+
+
+def test_numbers_as_text_are_plain_decimals(spark):
+    from topiclake.functions import jsonval as J
+    texts = {"2.0": "2", "1e2": "100", "12": "12", "1.50": "1.5", "1.5e-3": "0.0015", '"2.0"': "2.0", "true": None}
+    frame = spark.createDataFrame([(t, f'{{"id": {t}}}') for t in texts], "t string, v string")
+    assert {r.t: r.e for r in frame.select("t", J.member_text(J.json_object("v"), "id").alias("e")).collect()} == texts

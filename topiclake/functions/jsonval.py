@@ -111,21 +111,30 @@ def member_number(v: Column, name: str) -> Column:
 
 
 def member_text(v: Column, name: str) -> Column:
-    """The member as text: a string as is, a JSON number by its decimal text."""
+    """The member as text: a string as is, a JSON number by its plain decimal text.
+
+    Neither an exponent nor zeros at the end of a fraction are shown: 2.0 is '2' and 1e2 is '100'.
+    A number of more than 38 digits is shown with an exponent.
+    """
     m = member(v, name)
     t = variant_type(m)
+    plain = F.regexp_replace(F.call_function("try_variant_get", m, F.lit("$"), F.lit("decimal(38,18)")).cast("string"), r"\.?0*$", "")
     return (F.when(t == "STRING", F.call_function("try_variant_get", m, F.lit("$"), F.lit("string")))
-            .when(t.isin(*INTEGER_TYPES) | t.startswith("DECIMAL") | (t == "DOUBLE"),
-                  F.call_function("to_json", m)))
+            .when(t.isin(*INTEGER_TYPES) | t.startswith("DECIMAL"), F.call_function("to_json", m))
+            .when(t == "DOUBLE", F.coalesce(plain, F.call_function("to_json", m))))
 
 
-def type_matches(v: Column, name: str, json_type: str) -> Column:
-    """True when the member is missing, JSON null, or of ``json_type``."""
+def type_matches(v: Column, name: str, json_type: str, text: Column) -> Column:
+    """True when the member of ``text``'s object ``v`` is missing, JSON null, or of ``json_type``.
+
+    Integers may have any size; beyond 64 bits their spelling decides.
+    """
     t = member_type(v, name)
     if json_type == "string":
         good = t == "STRING"
     elif json_type == "integer":
-        good = t.isin(*INTEGER_TYPES)
+        good = t.isin(*INTEGER_TYPES) | ((t.startswith("DECIMAL") | (t == "DOUBLE"))
+                                         & F.coalesce(F.get_json_object(text, _path(name)).rlike("^-?[0-9]+$"), F.lit(False)))
     else:
         raise ValueError(f"unknown JSON type {json_type!r}")
     return t.isNull() | (t == "VOID") | good
@@ -143,7 +152,7 @@ def error_class(value: Column | str, schema: dict[str, str] | None, obj: Column
     obj = json_object(text) if obj is None else obj
     mismatch = F.lit(False)
     for name, jt in (schema or {}).items():
-        mismatch = mismatch | ~type_matches(obj, name, jt)
+        mismatch = mismatch | ~type_matches(obj, name, jt, text)
     return (F.when(b.isNull(), F.lit("null_value"))
             .when(~_is_valid(text), F.lit("invalid_utf8"))
             .when(obj.isNull(), F.lit("malformed_json"))
