@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from topiclake.functions import jsonval as J
 from topiclake.functions.rows import keep_rows
 from topiclake.functions.text import decode_replace
+from topiclake.operators import delays
 from topiclake.operators import groups as G
 from topiclake.operators.messages import (classify, consumed_purchase_line, decode_members, decode_objects,
                                           js_member_text, record_block, with_object)
+from topiclake.operators.migration import migrate_log
 from topiclake.operators.ordered import number_rows
 from topiclake.operators.profile import OFFSET_CHUNK, deduplicated
 from topiclake.schemas import COMMIT_DDL, FOOD_ORDER, ORDER, POST, TOPIC_SCHEMAS
@@ -321,3 +323,13 @@ def record_handler(spark: SparkSession, folder: str) -> DataFrame:
     from topiclake.operators.callbacks import handle_records
     recs = read_log(spark, folder).where(F.col("topic") == "chat-room").select("topic", "partition", "offset", "value")
     return handle_records(recs, _chat_line, "partition int, offset bigint, line string")
+
+
+def consume_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """How long records waited until each group had committed past them, per partition and hour."""
+    return delays.consume_delay(read_log(spark, folder), _commits(spark, folder))
+
+
+def log_migrate(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The log moved to a new store below ``root`` without retried copies, with all groups' positions."""
+    return migrate_log(read_log(spark, folder), _commits(spark, folder), root or job_dir(spark, "log_migrate"))

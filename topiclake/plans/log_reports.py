@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topiclake.operators import profile
+from topiclake.operators.jsonprofile import schema_profile
 from topiclake.schemas import ENVELOPE, ENVELOPE_COLUMNS
 from topiclake.session import job_dir
 from topiclake.sources.tables import read_log
@@ -138,3 +139,8 @@ def publish_compressed(spark: SparkSession, folder: str) -> DataFrame:
         r = diff.agg(F.sum("_c").alias("records"), F.sum(F.when(F.col("_d") != 0, 1).otherwise(0)).alias("bad")).first()
         rows.append((codec, int(r["records"] or 0), (r["bad"] or 0) == 0))
     return spark.createDataFrame(rows, "codec string, records bigint, same boolean")
+
+
+def topic_schema_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """The fields and types that the JSON values of each topic hold."""
+    return schema_profile(read_log(spark, folder))
