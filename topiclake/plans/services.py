@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topiclake.functions import jsonval as J
+from topiclake.operators import baskets
 from topiclake.operators import catalogs as C
 from topiclake.operators.ordered import previous_row
 from topiclake.operators.profile import deduplicated
@@ -157,25 +158,37 @@ def shop_revenue_daily(spark: SparkSession, folder: str) -> DataFrame:
         F.sum(F.col("product_name").isNull().cast("int")).cast("bigint").alias("unknown"))
 
 
-def shop_order_intake(spark: SparkSession, folder: str) -> DataFrame:
-    """Landed POST /orders requests forwarded, unvalidated and keyless, to a new orders topic."""
-    req = read_table(spark, folder, "order_requests")
+def bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products that the same users order, for recommendations; retried copies count once."""
+    kept = deduplicated(read_log(spark, folder).where(F.col("topic") == "orders"))
+    return baskets.bought_together(shop_order_rows(kept))
+
+
+def judged_requests(requests: DataFrame) -> DataFrame:
+    """(request_id, received_at, accepted, body, reason) of POST /orders requests.
+
+    ``body`` is what an accepted request stores, ``reason`` why another one is rejected.
+    """
     media = F.lower(F.trim(F.split(F.coalesce("content_type", F.lit("")), ";")[0]))
-    v = J.json_value(F.col("body"))
     skip_body = (media != "application/json") | F.col("body").isNull() | (F.col("body") == "")
-    decided = req.select("request_id", "received_at", "body", skip_body.alias("_skip"), v.alias("_v"))
-    decided = decided.select(
+    parsed = requests.select("request_id", "received_at", "body", skip_body.alias("_skip"), J.json_value(F.col("body")).alias("_v"))
+    return parsed.select(
         "request_id", "received_at",
         (F.col("_skip") | F.coalesce(J.is_object(F.col("_v")) | J.is_array(F.col("_v")), F.lit(False)))
         .alias("accepted"),
-        F.when(F.col("_skip"), F.lit("{}")).otherwise(J.ordered_json(F.col("body"), F.col("_v"))).alias("_body"),
-        F.when(F.col("_v").isNull(), F.lit("malformed_json")).otherwise(F.lit("not_object_or_array")).alias("_reason"))
+        F.when(F.col("_skip"), F.lit("{}")).otherwise(J.ordered_json(F.col("body"), F.col("_v"))).alias("body"),
+        F.when(F.col("_v").isNull(), F.lit("malformed_json")).otherwise(F.lit("not_object_or_array")).alias("reason"))
+
+
+def shop_order_intake(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed POST /orders requests forwarded, unvalidated and keyless, to a new orders topic."""
+    decided = judged_requests(read_table(spark, folder, "order_requests"))
     root = job_dir(spark, "shop_order_intake")
-    decided.where(~F.col("accepted")).select("request_id", F.col("_reason").alias("reason")).write.mode(
+    decided.where(~F.col("accepted")).select("request_id", "reason").write.mode(
         "overwrite").parquet(f"{root}/rejected")
     store = TopicStore(spark, root)
     receipts = publish(store, decided.where(F.col("accepted")), "orders", 1, ["received_at", "request_id"],
-                       value=F.col("_body"), keyless=F.lit(0))
+                       value=F.col("body"), keyless=F.lit(0))
     stored = store.read("orders").select("offset", F.col("value").cast("string").alias("value"))
     acc = receipts.join(stored, "offset").select("request_id", F.lit(True).alias("accepted"), "offset", "value")
     rej = decided.where(~F.col("accepted")).select("request_id", F.lit(False).alias("accepted"),

@@ -40,3 +40,13 @@ def delete_own_path(spark: SparkSession, path: str) -> None:
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.exists(hpath):
         fs.delete(hpath, True)
+
+
+def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The stored table ``name`` as a stream: first all files there are, then those added later.
+
+    All files that have arrived make one micro-batch, so that no order among them is lost.
+    """
+    # The pattern matches this name alone; Spark takes a single file only by a pattern.
+    path = f"{folder.rstrip('/')}/{name}.parque[t]"
+    return spark.readStream.schema(read_table(spark, folder, name).schema).parquet(path)

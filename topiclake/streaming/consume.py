@@ -14,6 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from topiclake.operators import groups as G
 from topiclake.operators import metrics as M
@@ -24,17 +25,15 @@ from topiclake.sources.tables import path_exists
 SCRAPE_DDL = "job string, instance string, ts timestamp, body string"
 
 
-def read_records(spark: SparkSession, landing: str, topic: str | None = None,
-                 files_per_trigger: int | None = None) -> DataFrame:
-    """The landed records as a stream, optionally of one topic."""
-    r = spark.readStream.schema(ENVELOPE)
-    if files_per_trigger:
-        r = r.option("maxFilesPerTrigger", files_per_trigger)
-    df = r.parquet(landing).select(*ENVELOPE_COLUMNS)
+def read_records(spark: SparkSession, landing: str, topic: str | None = None) -> DataFrame:
+    """Records that land in a folder, as a stream, optionally of one topic."""
+    df = spark.readStream.schema(ENVELOPE).parquet(landing).select(*ENVELOPE_COLUMNS)
     return df.where(F.col("topic") == topic) if topic is not None else df
 
 
-def _run(query) -> None:
+def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
+    """Process what has arrived since the progress kept in ``checkpoint``, then stop."""
+    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -61,23 +60,20 @@ def read_batches(spark: SparkSession, path: str, ddl: str | None = None) -> Data
 def deliver_in_order(stream: DataFrame, sink: str, checkpoint: str, run: int | None = None) -> None:
     """Hand each micro-batch to the sink sorted by offset within each partition.
 
-    Each topic partition goes to one task, which writes its records in
-    ascending offset order; batches follow the order the files landed in.
+    The batch is cut into ranges of topic, partition and offset, one file each, in ascending
+    order. A micro-batch holds all that has landed, so batches ascend as the log does.
     """
     def prepare(batch: DataFrame) -> DataFrame:
-        out = batch.repartition("topic", "partition").sortWithinPartitions("topic", "partition", "offset")
+        place = ["topic", "partition", "offset"]
+        out = batch.repartitionByRange(*place).sortWithinPartitions(*place)
         return out.withColumn("run", F.lit(run).cast("int")) if run is not None else out
-    q = (stream.writeStream.foreachBatch(_batch_writer(sink, prepare))
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    _run(q)
+    run_available(stream.writeStream.foreachBatch(_batch_writer(sink, prepare)), checkpoint)
 
 
 def archive(stream: DataFrame, table: str, checkpoint: str) -> None:
     """Copy records into a table laid out by topic and UTC day (file sink, exactly once)."""
-    q = (stream.withColumn("day", F.to_date("timestamp")).writeStream.format("parquet")
-         .partitionBy("topic", "day").option("path", table).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
-    _run(q)
+    run_available(stream.withColumn("day", F.to_date("timestamp")).writeStream.format("parquet")
+                  .partitionBy("topic", "day").option("path", table), checkpoint)
 
 
 def running_totals(stream: DataFrame, table: str, checkpoint: str) -> None:
@@ -87,14 +83,12 @@ def running_totals(stream: DataFrame, table: str, checkpoint: str) -> None:
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
-    q = (counts.writeStream.outputMode("complete").foreachBatch(write)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    _run(q)
+    run_available(counts.writeStream.outputMode("complete").foreachBatch(write), checkpoint)
 
 
-def latest_totals(spark: SparkSession, table: str) -> DataFrame:
+def latest_totals(spark: SparkSession, table: str, ddl: str) -> DataFrame:
     """The totals written by the last micro-batch."""
-    df = spark.read.parquet(table)
+    df = spark.read.schema(f"{ddl}, batch bigint").parquet(table)
     last = df.agg(F.max("batch")).first()[0]
     return df.where(F.col("batch") == last).drop("batch")
 
@@ -103,9 +97,7 @@ def dedupe(stream: DataFrame, table: str, checkpoint: str, delay: str) -> None:
     """Drop retried copies; state for a copy group ends when the watermark passes it."""
     kept = (stream.withWatermark("timestamp", delay)
             .dropDuplicates(["topic", "partition", "key", "value", "timestamp"]))
-    q = (kept.writeStream.format("parquet").option("path", table).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
-    _run(q)
+    run_available(kept.writeStream.format("parquet").option("path", table), checkpoint)
 
 
 def hourly_throughput(stream: DataFrame, table: str, checkpoint: str, delay: str) -> None:
@@ -114,9 +106,7 @@ def hourly_throughput(stream: DataFrame, table: str, checkpoint: str, delay: str
               .groupBy(F.window("timestamp", "1 hour").alias("w"), "topic")
               .agg(F.count(F.lit(1)).alias("records"))
               .select("topic", F.col("w.start").alias("window_start"), "records"))
-    q = (counts.writeStream.outputMode("append").format("parquet").option("path", table)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    _run(q)
+    run_available(counts.writeStream.outputMode("append").format("parquet").option("path", table), checkpoint)
 
 
 def quarantine(stream: DataFrame, good: str, bad: str, checkpoint: str) -> None:
@@ -128,15 +118,17 @@ def quarantine(stream: DataFrame, good: str, bad: str, checkpoint: str) -> None:
         b.where(F.col("error").isNull()).write.mode("overwrite").parquet(f"{good}/batch={batch_id}")
         b.where(F.col("error").isNotNull()).write.mode("overwrite").parquet(f"{bad}/batch={batch_id}")
         b.unpersist()
-    q = (classed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
-    _run(q)
+    run_available(classed.writeStream.foreachBatch(write), checkpoint)
 
 
 def read_scrapes(spark: SparkSession, landing: str) -> DataFrame:
     return spark.readStream.schema(SCRAPE_DDL).parquet(landing)
 
 
+DOWNSAMPLED_DDL = ("job string, instance string, name string, labels map<string,string>, window_start timestamp, "
+                   "ts timestamp, value double")
+
+
 def metrics_downsample(scrapes: DataFrame, table: str, checkpoint: str, delay: str,
                        interval_seconds: int = 30) -> None:
     """Last value per series and interval, each window written once the watermark closes it."""
@@ -146,52 +138,43 @@ def metrics_downsample(scrapes: DataFrame, table: str, checkpoint: str, delay: s
             .select("job", "instance", "name", F.map_from_entries("_lk").alias("labels"),
                     F.col("w.start").alias("window_start"), F.col("_last.ts").alias("ts"),
                     F.col("_last.value").alias("value")))
-    q = (last.writeStream.outputMode("append").format("parquet").option("path", table)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    _run(q)
+    run_available(last.writeStream.outputMode("append").format("parquet").option("path", table), checkpoint)
+
+
+ENRICHED_DDL = ("partition int, offset bigint, product_id string, user_id string, quantity bigint, product_name string, "
+                "price double, user_name string, total decimal(18,2)")
 
 
 def enrich_orders(stream: DataFrame, snapshots: DataFrame, table: str, checkpoint: str, until) -> None:
     """Shop orders joined, as they arrive, to the catalog version of their time."""
     from topiclake.plans.services import ENRICHED, catalog_lookups, enrich_with, shop_order_rows
     out = enrich_with(shop_order_rows(stream), catalog_lookups(snapshots, until)).select(*ENRICHED)
-    q = (out.writeStream.format("parquet").option("path", table).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
-    _run(q)
+    run_available(out.writeStream.format("parquet").option("path", table), checkpoint)
 
 
-def track_lag(spark: SparkSession, commits_landing: str, log: DataFrame, state: str, checkpoint: str) -> None:
-    """Merge streamed commits into per-group-partition positions and their lag.
+def track_lag(commits: DataFrame, log: DataFrame, state: str, checkpoint: str) -> None:
+    """Keep every group partition's latest position and its lag, as commits arrive.
 
-    The stored log is indexed once (``groups.offset_index``); each micro-batch
-    merges its new distinct commits into the applied-commit ledger, takes the
-    latest position of every group partition and looks its lag up in the
-    index, so a batch never rescans the log.
+    The stored log is indexed once (``groups.offset_index``). Each micro-batch merges its commits
+    into the latest ones of the batch before and looks their lag up in the index, so that it
+    rescans neither the log nor earlier commits. A repeated batch writes the same again.
     """
-    stream = spark.readStream.schema(COMMIT_DDL).parquet(commits_landing)
-    index_path = f"{state}/offset_index"
-    if not path_exists(spark, index_path):
+    spark = commits.sparkSession
+    index_path, latest_path = f"{state}/offset_index", f"{state}/latest"
+    if not path_exists(spark, f"{index_path}/_SUCCESS"):
         G.offset_index(log).write.mode("overwrite").parquet(index_path)
     index = spark.read.parquet(index_path)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        seen_path = f"{state}/seen"
-        fresh = G.distinct_commits(batch)
-        if path_exists(spark, seen_path):
-            seen = spark.read.schema(COMMIT_DDL).parquet(seen_path)
-            fresh = fresh.join(seen, _null_safe(fresh, seen), "left_anti")
-        fresh = fresh.checkpoint()
-        fresh.write.mode("append").parquet(seen_path)
-        latest = G.latest_commits(spark.read.schema(COMMIT_DDL).parquet(seen_path))
-        lag = G.lag_from_index(latest.select(*G.GROUP_PARTITION, "position"), index)
-        lag.write.mode("overwrite").parquet(f"{state}/lag/batch={batch_id}")
-    q = (stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
-    _run(q)
-
-
-def _null_safe(a: DataFrame, b: DataFrame):
-    cond = F.lit(True)
-    for c in b.columns:
-        cond = cond & a[c].eqNullSafe(b[c])
-    return cond
+        known = batch
+        if path_exists(spark, latest_path):
+            before = spark.read.schema(f"{COMMIT_DDL}, batch bigint").parquet(latest_path).where(F.col("batch") < batch_id)
+            last = before.agg(F.max("batch")).first()[0]
+            known = batch.unionByName(before.where(F.col("batch") == F.lit(last).cast("bigint")).drop("batch"))
+        latest = G.latest_commits(known).select(*G.GROUP_PARTITION, F.col("position").alias("next_offset"),
+                                                F.col("last_commit_at").alias("committed_at"), "member_id")
+        path = f"{latest_path}/batch={batch_id}"
+        latest.write.mode("overwrite").parquet(path)
+        positions = spark.read.schema(COMMIT_DDL).parquet(path).select(*G.GROUP_PARTITION, F.col("next_offset").alias("position"))
+        G.lag_from_index(positions, index).write.mode("overwrite").parquet(f"{state}/lag/batch={batch_id}")
+    run_available(commits.writeStream.foreachBatch(merge), checkpoint)
