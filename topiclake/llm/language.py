@@ -23,6 +23,7 @@ UNKNOWN = "und"
 WORD = 0  # the level of whole words; levels 1 to LONGEST are n-grams of that length
 LONGEST = 4
 MOST_LANGUAGES = 500
+SLICE = 1 << 20
 _EDGE = np.uint64(0x5851F42D4C957F2D)
 
 
@@ -75,20 +76,21 @@ def _grams(codes: np.ndarray, start: np.ndarray, end: np.ndarray, n: int) -> tup
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Word and n-gram counts of each language, summed up within each slice."""
-    for part in slices(batches):
+    """Word and n-gram counts of each language, summed up within each slice, one level after the other."""
+    for part in slices(batches, limit=SLICE):
         codes, start, end, doc = letter_words(part.column("text"))
         names, lang = np.unique(part.column("lang").to_numpy(zero_copy_only=False).astype(str), return_inverse=True)
-        levels = [(WORD, span_hashes(codes, start, end), lang[doc])]
-        for n in range(1, LONGEST + 1):
-            grams, word = _grams(codes, start, end, n)
-            levels.append((n, grams[grams != 0], lang[doc][word[grams != 0]]))
-        for level, hashes, of in levels:
+        for level in range(LONGEST + 1):
+            if level == WORD:
+                hashes, of = span_hashes(codes, start, end), lang[doc]
+            else:
+                hashes, word = _grams(codes, start, end, level)
+                hashes, of = hashes[hashes != 0], lang[doc][word[hashes != 0]]
             for i, name in enumerate(names):
                 key, count = np.unique(hashes[of == i], return_counts=True)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(key), level, np.int32)), pa.array(signed(key)),
-                     pa.array([name] * len(key), pa.string()), pa.array(count)], ["level", "gram", "lang", "n"])
+                     pa.repeat(pa.scalar(name, pa.string()), len(key)), pa.array(count)], ["level", "gram", "lang", "n"])
 
 
 @dataclass
@@ -147,8 +149,10 @@ class LanguageModel:
 
 def fit_language_model(examples: DataFrame, text: str = "text", lang: str = "lang",
                        largest: int = 60_000) -> LanguageModel:
-    """Count words and character n-grams by language; keep the ``largest`` most frequent of each level.
+    """Count words and character n-grams by language; keep the ``largest`` most telling of each level.
 
+    An entry counts by its frequency in the language that uses it most, so that a rare language
+    keeps its common words beside those of large ones.
     Rows whose text or language is null teach nothing. The counts are summed on the cluster and
     only the entries that are kept reach the driver: ``largest`` times the levels times the
     languages.
@@ -164,9 +168,10 @@ def fit_language_model(examples: DataFrame, text: str = "text", lang: str = "lan
                                                      .alias(f"n{i}") for i, n in enumerate(names)]), "gram_counts")
     columns = [f"n{i}" for i in range(len(names))]
     keys, logs = {}, {}
-    total = sum(F.col(c) for c in columns)
+    sums = {r["level"]: r for r in counts.groupBy("level").agg(*[F.sum(c).alias(c) for c in columns]).collect()}
     for level in range(LONGEST + 1):
-        rows = (counts.where(F.col("level") == level).orderBy(total.desc(), "gram").limit(largest).toPandas())
+        share = F.array_max(F.array(*[F.col(c) / max(sums[level][c] if level in sums else 1, 1) for c in columns]))
+        rows = (counts.where(F.col("level") == level).orderBy(share.desc(), "gram").limit(largest).toPandas())
         gram = rows["gram"].to_numpy(np.int64).view(np.uint64)
         order = np.argsort(gram)
         n = rows[columns].to_numpy(float)[order]
@@ -189,7 +194,7 @@ def identify_language(documents: DataFrame, examples: DataFrame, key: str = "doc
     model = documents.sparkSession.sparkContext.broadcast(fit_language_model(sample, text, lang))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, text):
+        for part in slices(batches, text, SLICE):
             best, score = model.value.predict(part.column(text))
             yield pa.RecordBatch.from_arrays([part.column(key), pa.array(best, pa.string()), pa.array(score)],
                                              [key, "lang_pred", "score"])
