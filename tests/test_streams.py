@@ -4,8 +4,10 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import rows_of, spark_rows
+from topiclake.operators import groups
 from topiclake.plans import consumers, log_reports, services, streams
 from topiclake.schemas import ENVELOPE
 from topiclake.sources.tables import read_log
@@ -109,3 +111,38 @@ def test_handler_gets_records_in_order_and_failures_stay_apart(spark, tmp_path):
         (i % 2, i // 2, None if i // 2 % 10 == 3 else "True", i // 2 % 10 == 3) for i in range(200))
     failed = spark.read.parquet(f"{tmp_path}/out/failed")
     assert failed.count() == 20 and {r.error for r in failed.collect()} == {"ValueError: three"}
+
+
+def test_a_running_group_commits_as_it_reads(spark, folder, tmp_path, monkeypatch):
+    from topiclake.streaming import commits
+    log, root, real, calls = read_log(spark, folder), str(tmp_path), commits.F.timestamp_micros, []
+
+    def stops(column):
+        calls.append(column)
+        if len(calls) == 3:
+            raise RuntimeError("stopped")
+        return real(column)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(commits.F, "timestamp_micros", stops)
+        with pytest.raises(Exception, match="stopped"):
+            streams.stream_commits(spark, folder, root=root)
+    halfway = spark.read.parquet(f"{root}/commits").count()
+    for _ in range(2):
+        found = streams.stream_commits(spark, folder, root=root)
+    new = spark.read.parquet(f"{root}/commits")
+    assert 0 < halfway < new.count()
+    for p in {r.partition for r in new.collect()}:
+        offsets = [r.next_offset for r in new.where(F.col("partition") == p).orderBy("committed_at").collect()]
+        assert offsets == sorted(offsets)
+    start = {r.partition: r.start_offset for r in consumers.start_position(spark, folder).collect()}
+    want = {}
+    for r in log.where("topic = 'orders'").select("partition", "offset").collect():
+        want.setdefault(r.partition, [0, 0])
+        want[r.partition][0] += r.offset >= start[r.partition]
+        want[r.partition][1] = max(want[r.partition][1], r.offset + 1)
+    assert {r.partition: (r.start_offset, r.consumed, r.position) for r in found.collect()} == {
+        p: (start[p], n, max(end, start[p])) for p, (n, end) in want.items()}
+    old = spark.read.parquet(f"{folder}/group_commits.parquet").select(*new.columns[:6])
+    lag = groups.consumer_lag(log, old.unionByName(new.select(*old.columns)))
+    assert lag.where("group_id = 'order-tracker' and topic = 'orders' and lag > 0").isEmpty()

@@ -142,7 +142,12 @@ class CatalogTable:
         self.spark.createDataFrame([(as_of,)], "as_of timestamp").write.mode("overwrite").parquet(self.as_of_path)
 
     def current(self) -> DataFrame:
+        """The merged rows; none before any valid snapshot was merged."""
         st = self.state()
+        if st is None:
+            kinds = ", ".join(f"{c} {'double' if c == 'price' else 'string'}" for c in self.fields)
+            return self.spark.createDataFrame([], f"id string, {kinds}, first_seen timestamp, last_seen timestamp, "
+                                                  "deleted boolean, renamed boolean")
         as_of = self.as_of()
         renamed = ((F.col("_name_min") != F.col("_name_max")) | ((F.col("_name_null") == 1) & (F.col("_name_set") == 1)))
         return st.select("id", *self.fields, "first_seen", "last_seen",

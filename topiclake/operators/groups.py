@@ -223,7 +223,9 @@ class PositionsTable:
 
     Rows live in hash buckets of (group, topic, partition); a merge rewrites
     only the buckets its commits touch.  A ledger of applied commit rows
-    makes a repeated batch change nothing.
+    makes a repeated batch change nothing.  It is written last: a batch that
+    stops before it is merged again, which loses no commit but can count its
+    commits twice.
     """
 
     BUCKETS = 16
@@ -248,7 +250,6 @@ class PositionsTable:
                 cond = cond & fresh[c].eqNullSafe(ledger[c])
             fresh = fresh.join(ledger, cond, "left_anti")
         fresh = fresh.checkpoint()
-        fresh.write.mode("append").parquet(f"{self.path}/ledger")
         bucket = F.pmod(F.xxhash64(*GROUP_PARTITION), F.lit(self.BUCKETS)).cast("int")
         new = positions_from_commits(fresh).withColumn("_bucket", bucket)
         old = self._read("rows")
@@ -259,9 +260,12 @@ class PositionsTable:
             merged = new
         merged = merged.checkpoint()
         merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(f"{self.path}/rows")
+        fresh.write.mode("append").parquet(f"{self.path}/ledger")
 
     def current(self) -> DataFrame:
-        return self._read("rows").select(*GROUP_PARTITION, "position", "committed_at", "member_id", "commits")
+        ddl = ("group_id string, topic string, partition int, position bigint, committed_at timestamp, member_id string, "
+               "commits bigint")
+        return self._read("rows", ddl).select(*GROUP_PARTITION, "position", "committed_at", "member_id", "commits")
 
 
 # Reference SQL (DuckDB dialect) for the commit reports; the tests compare.

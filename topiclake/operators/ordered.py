@@ -10,6 +10,8 @@ boundary through a small per-chunk table.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,15 +33,15 @@ def _join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column
 def range_chunks(df: DataFrame, order_col: str, chunks: int) -> Column:
     """A chunk number 0..chunks-1 from the range of a numeric or time column.
 
-    Only the column's minimum and maximum reach the driver.
+    Ranges hold about as many rows each, whatever outliers there are. Only their borders,
+    approximate quantiles, reach the driver.
     """
     dtype = df.schema[order_col].dataType.simpleString()
     as_num = F.unix_micros(F.col(order_col).cast("timestamp")) if dtype.startswith("timestamp") else F.col(order_col)
-    lo, hi = df.agg(F.min(as_num), F.max(as_num)).first()
-    if lo is None:
-        return F.lit(0).cast("bigint")
-    width = max(1, (int(hi) - int(lo)) // max(1, chunks) + 1)
-    return F.floor((as_num - F.lit(int(lo))) / F.lit(width)).cast("bigint")
+    as_num = as_num.cast("double")
+    borders = df.select(as_num.alias("n")).approxQuantile("n", [i / chunks for i in range(1, chunks)], 0.25 / chunks)
+    passed = [F.when(as_num >= cut, 1).otherwise(0) for cut in sorted(set(borders))]
+    return F.when(as_num.isNotNull(), reduce(add, passed, F.lit(0)).cast("bigint"))
 
 
 def number_rows(df: DataFrame, order_cols: Sequence[str], group_cols: Sequence[str] = (),
@@ -55,8 +57,10 @@ def number_rows(df: DataFrame, order_cols: Sequence[str], group_cols: Sequence[s
     group_cols = list(group_cols)
     if chunk is None:
         chunk = range_chunks(df, order_cols[0], _parallelism(df) * 4)
-    keyed = df.withColumn(CHUNK, chunk)
-    counts = keyed.groupBy(*group_cols, CHUNK).agg(F.count(F.lit(1)).alias("_n"))
+    within = Window.partitionBy(*group_cols, CHUNK).orderBy(*_cols(order_cols))
+    keyed = df.withColumn(CHUNK, chunk).withColumn("_rn", F.row_number().over(within))
+    # Counted from the numbered rows, so that the input is computed and shuffled once.
+    counts = keyed.groupBy(*group_cols, CHUNK).agg(F.max("_rn").cast("bigint").alias("_n"))
     prefix = Window.partitionBy(*group_cols).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     bases = counts.select(*group_cols, CHUNK,
                           F.coalesce(F.sum("_n").over(prefix), F.lit(0)).alias("_base"))
@@ -65,11 +69,10 @@ def number_rows(df: DataFrame, order_cols: Sequence[str], group_cols: Sequence[s
     for c in group_cols + [CHUNK]:
         cond = cond & keyed[c].eqNullSafe(bases[f"_b_{c}"])
     joined = keyed.join(bases, cond, "inner").drop(*[f"_b_{c}" for c in group_cols + [CHUNK]])
-    within = Window.partitionBy(*group_cols, CHUNK).orderBy(*_cols(order_cols))
-    seq = F.row_number().over(within) - 1 + F.col("_base")
+    seq = F.col("_rn") - 1 + F.col("_base")
     if start is not None:
         seq = seq + start
-    return joined.withColumn(out, seq.cast("bigint")).drop("_base", CHUNK)
+    return joined.withColumn(out, seq.cast("bigint")).drop("_base", "_rn", CHUNK)
 
 
 def previous_row(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],

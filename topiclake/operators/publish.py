@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from topiclake.functions.hashing import crc32_partition, murmur2_partition
 from topiclake.operators.ordered import number_rows
+from topiclake.schemas import ENVELOPE_DDL
 from topiclake.sources.store import TopicStore
-from topiclake.sources.tables import path_exists
 
 
 def placement(key: Column, partitions: int, partitioner: str, keyless: Column) -> Column:
@@ -35,12 +35,13 @@ def publish(store: TopicStore, rows: DataFrame, topic: str, partitions: int,
             order_cols: Sequence[str], value: Column, key: Column | None = None,
             timestamp: Column | None = None, partitioner: str = "crc32",
             keyless: Column | None = None, receipt_cols: Sequence[str] = (),
-            receipts_path: str | None = None, chunk: Column | None = None) -> DataFrame:
+            chunk: Column | None = None) -> DataFrame:
     """Append ``rows`` to ``topic`` in ``store`` and return delivery receipts.
 
     ``order_cols`` must order the rows totally; it fixes offsets within each
     partition.  Receipts hold ``receipt_cols`` plus topic, partition and
-    offset, read back from what was written.
+    offset.  They are stored with the records, in one write, and read back
+    from there.
     """
     order_cols = list(order_cols)
     receipt_cols = list(dict.fromkeys(list(receipt_cols) + order_cols))
@@ -54,7 +55,7 @@ def publish(store: TopicStore, rows: DataFrame, topic: str, partitions: int,
                          timestamp.cast("timestamp").alias("timestamp"))
     staged = staged.withColumn("partition", placement(F.col("key"), partitions, partitioner, keyless))
     # Rows equal in the order columns are ordered by a hash of the whole row,
-    # so the records and the receipts, computed separately, number them alike.
+    # so that a task that runs again numbers them alike.
     staged = staged.withColumn("_tie", F.xxhash64(*[F.col(c) for c in staged.columns]))
     order_cols = order_cols + ["_tie"]
     ends = store.end_offsets(topic)
@@ -63,19 +64,17 @@ def publish(store: TopicStore, rows: DataFrame, topic: str, partitions: int,
         lookup = F.create_map(*[x for p, e in sorted(ends.items()) for x in (F.lit(p), F.lit(e))])
         start = F.coalesce(F.element_at(lookup, F.col("partition")), F.lit(0)).cast("bigint")
     numbered = number_rows(staged, order_cols, ["partition"], out="offset", chunk=chunk, start=start)
-    numbered = numbered.withColumn("topic", F.lit(topic)).drop("_tie")
-    order_cols = order_cols[:-1]
-    store.append(numbered)
-    path = receipts_path or f"{store.root}/receipts/{topic}-{dt.datetime.now().strftime('%Y%m%d%H%M%S%f')}"
-    numbered.select(*receipt_cols, "topic", "partition", "offset").write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.parquet(path)
+    names = {c: f"receipt_{c}" for c in receipt_cols}
+    numbered = numbered.withColumn("topic", F.lit(topic)).withColumnsRenamed(names)
+    store.append(numbered, list(names.values()))
+    new = F.col("offset") >= start
+    kinds = ", ".join(f"`{names[c]}` {staged.schema[c].dataType.simpleString()}" for c in receipt_cols)
+    stored = rows.sparkSession.read.schema(f"{ENVELOPE_DDL}, {kinds}").parquet(store.records_path)
+    return stored.where((F.col("topic") == topic) & new).select(
+        *[F.col(name).alias(c) for c, name in names.items()], "topic", "partition", "offset")
 
 
 def undelivered(receipts: DataFrame, store: TopicStore, topic: str) -> DataFrame:
     """Receipts whose record is not in the store."""
     stored = store.read(topic).select("partition", "offset")
     return receipts.join(stored, ["partition", "offset"], "left_anti")
-
-
-def store_exists(store: TopicStore) -> bool:
-    return path_exists(store.spark, store.records_path)

@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topiclake.functions.text import python_bytes_repr
+from topiclake.operators.ordered import number_rows
+from topiclake.schemas import ENVELOPE_DDL
+from topiclake.sources.store import TopicStore
 
 
 def distinct_attempts(send_log: DataFrame) -> DataFrame:
@@ -128,6 +131,37 @@ def delivery_audit(send_log: DataFrame, log: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("attempts"), F.max_by("error", last).alias("last_error")))
 
 
+def undelivered_messages(send_log: DataFrame, log: DataFrame) -> DataFrame:
+    """(root_attempt_id, topic, key, value): the first attempts of all undelivered chains."""
+    att = with_roots(send_log)
+    return (att.where(F.col("attempt_id") == F.col("root_attempt_id"))
+            .join(delivered_chains(att, log), "root_attempt_id", "left_anti")
+            .select("root_attempt_id", "topic", "key", "value"))
+
+
+def send_again(messages: DataFrame, store: TopicStore, sent_at: dt.datetime) -> DataFrame:
+    """Append ``messages`` (root_attempt_id, topic, key, value) to their topics in ``store``.
+
+    A topic keeps its number of partitions, a new one has one. Keys choose the partition by their
+    CRC-32; messages without a key are spread. Offsets go on after the stored ones in the order of
+    root_attempt_id. Returns the appended records as stored, with root_attempt_id.
+    """
+    log = store.read()
+    widths = log.groupBy("topic").agg((F.max("partition") + 1).alias("width"))
+    ends = log.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end")).checkpoint()
+    width = F.coalesce("width", F.lit(1))
+    chosen = F.when(F.col("key").isNotNull(), F.pmod(F.crc32("key"), width)).otherwise(F.pmod(F.xxhash64("root_attempt_id"), width))
+    placed = messages.join(widths, "topic", "left").withColumn("partition", chosen.cast("int"))
+    place = ["topic", "partition"]
+    numbered = number_rows(placed.drop("width"), ["root_attempt_id"], place, out="place")
+    rows = (numbered.join(ends, place, "left")
+            .withColumns({"offset": F.col("place") + F.coalesce("end", F.lit(0)), "timestamp": F.lit(sent_at).cast("timestamp")}))
+    store.append(rows, ["root_attempt_id"])
+    stored = store.spark.read.schema(f"{ENVELOPE_DDL}, root_attempt_id bigint").parquet(store.records_path)
+    return (stored.join(ends, place, "left").where(F.col("offset") >= F.coalesce("end", F.lit(0)))
+            .select("root_attempt_id", "topic", "partition", "offset", "key", "value"))
+
+
 def send_outcome_summary(send_log: DataFrame) -> DataFrame:
     att = with_roots(send_log)
     ok = F.col("error").isNull() & F.col("offset").isNotNull()

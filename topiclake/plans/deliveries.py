@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from topiclake.operators import sends
 from topiclake.session import job_dir
+from topiclake.sources.store import TopicStore
 from topiclake.sources.tables import read_log, read_table
 
 
@@ -42,3 +45,15 @@ def delivery_report_lines(spark: SparkSession, folder: str) -> DataFrame:
 def ack_latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Median and 99th percentile acknowledgement time per client, hour and outcome."""
     return sends.ack_latency_quantiles(_sends(spark, folder))
+
+
+def resend_undelivered(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Every message that was sent but never stored, appended to the log once more.
+
+    The new records go to ``root``/records, how many there are per topic to ``root``/sent_again.
+    """
+    store = TopicStore(spark, root or job_dir(spark, "resend_undelivered"), base=read_log(spark, folder))
+    missing = sends.undelivered_messages(_sends(spark, folder), store.read())
+    sent = sends.send_again(missing, store, dt.datetime.now(dt.timezone.utc))
+    sent.groupBy("topic").count().write.parquet(f"{store.root}/sent_again")
+    return sent

@@ -15,6 +15,7 @@ from topiclake.schemas import COMMIT_DDL, ENVELOPE_COLUMNS, ENVELOPE_DDL
 from topiclake.session import job_dir
 from topiclake.sources.tables import read_log, read_table, stream_table
 from topiclake.streaming import consume as S
+from topiclake.streaming.commits import run_group
 from topiclake.streaming.handlers import chat_line, handle_stream
 from topiclake.streaming.publish import publish_orders
 
@@ -81,6 +82,14 @@ def stream_consumer_lag(spark: SparkSession, folder: str, root: str | None = Non
     return S.latest_totals(spark, f"{root}/state/lag", "group_id string, topic string, partition int, position bigint, lag bigint")
 
 
+def stream_commits(spark: SparkSession, folder: str, group: str = "order-tracker", topic: str = "orders",
+                   root: str | None = None) -> DataFrame:
+    """A consumer group run as a stream, which commits its positions while it reads."""
+    history = read_table(spark, folder, "group_commits").select(*[c.split()[0] for c in COMMIT_DDL.split(", ")])
+    return run_group(_records(spark, folder), read_log(spark, folder), history, group, topic,
+                     root or job_dir(spark, "stream_commits"))
+
+
 def stream_record_handler(spark: SparkSession, folder: str, function: Callable[[dict], str] = chat_line,
                           root: str | None = None) -> DataFrame:
     """A caller's function run on every chat-room message as it arrives, by default the chat client's."""

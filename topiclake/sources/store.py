@@ -7,6 +7,8 @@ reads return the union.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,9 +55,12 @@ class TopicStore:
                 .agg((F.max("offset") + 1).alias("end")).collect())
         return {int(r["partition"]): int(r["end"]) for r in rows}
 
-    def append(self, records: DataFrame) -> None:
-        """Append envelope rows, laid out by topic and partition."""
-        w = records.select(*ENVELOPE_COLUMNS).write.mode("append").partitionBy("topic", "partition")
+    def append(self, records: DataFrame, extra: Sequence[str] = ()) -> None:
+        """Append envelope rows, laid out by topic and partition.
+
+        ``extra`` columns are stored in the same files; readers of the log do not see them.
+        """
+        w = records.select(*ENVELOPE_COLUMNS, *extra).write.mode("append").partitionBy("topic", "partition")
         if self.compression:
             w = w.option("compression", self.compression)
         w.parquet(self.records_path)
