@@ -128,9 +128,11 @@ def _grouped(sets: DataFrame) -> DataFrame:
 
 def _open_groups(low: DataFrame, sets: DataFrame, grouped: DataFrame, joined: DataFrame, percent: int) -> DataFrame:
     """(id, group): the groups that each text must be compared with, as they may hold similar
-    texts which are not connected to it yet. Of two groups only one's texts ask for the other."""
-    used = (low.join(sets.select("id", "n"), "id").join(grouped, "id").join(joined, "id", "left")
-            .withColumn("g", F.coalesce("component", "id")))
+    texts which are not connected to it yet. Of two connected lots the smaller one asks, so that
+    a few texts beside a large family look it up, and not the whole family them."""
+    sizes = joined.groupBy("component").agg(F.count("*").alias("size"))
+    used = (low.join(sets.select("id", "n"), "id").join(grouped, "id").join(joined.join(sizes, "component"), "id", "left")
+            .withColumn("g", F.struct(F.coalesce("size", F.lit(1)).alias("size"), F.coalesce("component", "id").alias("of"))))
     spread = (used.select("token", "g").distinct().groupBy("token").agg(F.count("*").alias("c")).where("c > 1")
               .select("token", (F.col("c") > COMMON).cast("int").alias("common")))
     used = used.join(spread, "token").select("token", "id", "n", "group", "g", "common")
@@ -139,9 +141,8 @@ def _open_groups(low: DataFrame, sets: DataFrame, grouped: DataFrame, joined: Da
     load = (used.groupBy("id").agg(F.sum("common").alias("load"), F.first("n").alias("n"))
             .select("id", "load", _least_common(F.col("n"), percent).alias("least")))
     used = written(used.join(load, "id").withColumn("heavy", F.col("load") >= F.col("least")).where("common = 0 or heavy"), "matrix")
-    matrix = (used.groupBy("token", F.col("group").alias("other"))
-              .agg(F.min("g").alias("from"), F.max("g").alias("to")))
-    return (used.join(matrix, "token").where("other <= group and (from <> g or to <> g)")
+    matrix = used.groupBy("token", F.col("group").alias("other")).agg(F.max("g").alias("top"))
+    return (used.join(matrix, "token").where("top > g")
             .groupBy("id", "group", "other", "heavy", "least", "load")
             .agg(F.count("*").alias("hits"), F.sum("common").alias("shared"))
             .where("hits >= least or hits > shared and (heavy or hits >= least - load)")
