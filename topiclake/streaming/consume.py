@@ -50,11 +50,11 @@ def _batch_writer(path: str, prepare: Callable[[DataFrame], DataFrame] | None =
     return write
 
 
-def read_batches(spark: SparkSession, path: str, ddl: str | None = None) -> DataFrame:
-    r = spark.read
-    if ddl:
-        r = r.schema(ddl + ", batch bigint")
-    return r.parquet(path).drop("batch")
+def read_batches(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    """What a stream's batches have written to ``path``; nothing before the first one."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], ddl)
+    return spark.read.schema(f"{ddl}, batch bigint").parquet(path).drop("batch")
 
 
 def deliver_in_order(stream: DataFrame, sink: str, checkpoint: str, run: int | None = None) -> None:
