@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topiclake.llm.fmindex import WordIndex, range_minimum
-from topiclake.llm.tables import written
+from topiclake.llm.tables import discard, written
 from topiclake.llm.textbatch import (Words, gram_hashes, signed, slices, span_hashes, split_words, starts_inside,
                                      word_hashes)
 
@@ -178,16 +178,19 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
     listed = written(anchors.join(shared, "anchor").groupBy("id")
                      .agg(F.collect_set("anchor").alias("shared"),
                           F.collect_set(F.when(F.col("crowded"), F.col("anchor"))).alias("crowded")), "shared_anchors")
+    discard(anchors)
     pieces = (docs.join(listed, "id")
               .mapInArrow(_pieces(window), "id bigint, first bigint, many bigint, route bigint, key bigint, body binary"))
     distinct = written(pieces.groupBy("route", "key").agg(F.min("id").alias("owner"), F.first("body").alias("body"))
                        .withColumn("shard", F.pmod(F.xxhash64("route"), F.lit(shards))), "pieces")
     searched = written(distinct.groupBy("shard").applyInArrow(
         _search(window), "route bigint, key bigint, owner bigint, again bigint"), "searched_pieces")
+    discard(distinct)
     found = written(pieces.select("id", "first", "many", "route", "key").join(searched, ["route", "key"])
                     .select("id", "first", F.when(F.col("id") > F.col("owner"), F.expr("shiftleft(1L, cast(many as int)) - 1"))
                             .otherwise(F.col("again")).alias("again"))
                     .where("again <> 0").groupBy("id").agg(F.collect_list(F.struct("first", "again")).alias("found")), "repeats")
+    discard(searched, listed)
     kind = documents.schema[key].dataType.simpleString()
     return (docs.join(found, "id", "left")
             .select("id", "text", F.coalesce("found", F.array().cast("array<struct<first:bigint,again:bigint>>")).alias("found"))

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 
 from topiclake.session import checkpoint_root
+from topiclake.sources.tables import delete_own_path
 
 CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def written(rows: DataFrame, name: str) -> DataFrame:
@@ -26,4 +29,12 @@ def written(rows: DataFrame, name: str) -> DataFrame:
         rows.write.parquet(path)
     finally:
         spark.conf.set(CLEAN_UP, before)
-    return spark.read.schema(rows.schema).parquet(path)
+    found = spark.read.schema(rows.schema).parquet(path)
+    _FOLDERS[found] = path
+    return found
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete the files of tables that ``written`` made and no later step reads."""
+    for table in tables:
+        delete_own_path(table.sparkSession, _FOLDERS.pop(table))
