@@ -64,7 +64,7 @@ r AS (SELECT s.group_id, t.topic, t."partition", t."offset", t.timestamp,
                 AND c."partition" = t."partition" AND c.next_offset > t."offset") AS consumed_at
       FROM topic_log t JOIN s ON s.topic = t.topic AND s."partition" = t."partition" AND t."offset" >= s.start)
 SELECT group_id, topic, "partition", date_trunc('hour', timestamp) AS window_start, count(*) AS consumed,
-       avg((epoch_us(consumed_at) - epoch_us(timestamp)) / 1e6) AS mean_delay_s,
+       sum(epoch_us(consumed_at) - epoch_us(timestamp))::DOUBLE / count(*) / 1e6 AS mean_delay_s,
        max((epoch_us(consumed_at) - epoch_us(timestamp)) / 1e6) AS max_delay_s
 FROM r WHERE consumed_at IS NOT NULL GROUP BY ALL
 """
