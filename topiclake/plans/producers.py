@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -12,7 +12,9 @@ from topiclake.functions import jsonval as J
 from topiclake.functions.text import split_lines_any, split_lines_lf
 from topiclake.operators.messages import (PURCHASE_PRODUCTS, PURCHASE_USERS, decode_members,
                                           produced_purchase_line, seeded_draw, uuid_from)
-from topiclake.operators.publish import publish, undelivered
+from topiclake.operators.intake import publish_landed
+from topiclake.operators.publish import placement, publish, undelivered
+from topiclake.plans.services import judged_requests
 from topiclake.schemas import CHAT, FOOD_ORDER, POST
 from topiclake.session import job_dir
 from topiclake.sources.store import TopicStore
@@ -170,6 +172,55 @@ def chat_publish(spark: SparkSession, folder: str) -> DataFrame:
                              F.concat(F.col("user"), F.lit(": "), F.col("message"))).alias("rendered"))
 
 
+def publish_counts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Everything that landed published to a new log in one write, with an account of every item.
+
+    Order requests go to 'orders', lines of files to 'test-topic', conversation turns to
+    'chat-room', events to 'my_test_topic' and purchase events also to 'purchases'. Rejected
+    requests are kept in ``root``/rejected with the reason.
+    """
+    root = root or job_dir(spark, "publish_counts")
+    none, now = F.lit(None).cast("string"), F.current_timestamp()
+    requests = judged_requests(read_table(spark, folder, "order_requests")).select(
+        F.lit("orders").alias("topic"), F.lit(0).alias("partition"),
+        F.array(F.unix_micros("received_at"), "request_id").alias("place"), none.alias("key"), F.col("body").alias("value"),
+        F.col("received_at").alias("timestamp"), F.when(F.col("accepted"), 0).otherwise(1).alias("left_out"),
+        F.when(~F.col("accepted"), F.struct("request_id", "reason")).alias("rejected"))
+
+    # The kept lines of a file, and one row that counts its empty ones.
+    lines = split_lines_lf("content")
+    kept = F.transform(F.filter(lines, lambda s: F.length(s) > 0),
+                       lambda s, n: F.struct(n.cast("bigint").alias("n"), s.alias("line"), F.lit(0).alias("left_out")))
+    empty = F.struct(F.lit(None).cast("bigint").alias("n"), none.alias("line"),
+                     F.size(F.filter(lines, lambda s: F.length(s) == 0)).alias("left_out"))
+    files = _files(spark, folder).select("file_id", F.col("written_at").cast("timestamp").alias("written_at"), F.inline(
+        F.when(empty["left_out"] > 0, F.array_append(kept, empty)).otherwise(kept)))
+    lines = files.select(F.lit("test-topic").alias("topic"), F.lit(0).alias("partition"),
+                         F.array(F.unix_micros("written_at"), "file_id", "n").alias("place"),
+                         F.col("n").cast("string").alias("key"), F.col("line").alias("value"),
+                         F.col("written_at").alias("timestamp"), "left_out")
+
+    chat = read_table(spark, folder, "conversations").select("conv_id", "turn", F.col("text").alias("message"), F.col("role").alias("user"))
+    chat = chat.select(F.lit("chat-room").alias("topic"), F.lit(0).alias("partition"),
+                       F.array(F.col("conv_id").cast("bigint"), F.col("turn").cast("bigint")).alias("place"), none.alias("key"),
+                       J.encode_json("message", "user").alias("value"), now.alias("timestamp"), F.lit(0).alias("left_out"))
+
+    events = _events(spark, folder).withColumn("user", F.col("user_id").cast("string"))
+    def of_events(rows: DataFrame, topic: str, partitions: int, key: Column, value: Column) -> DataFrame:
+        partition = placement(key.cast("binary"), partitions, "crc32", F.pmod(F.col("event_id"), F.lit(partitions)))
+        return rows.select(F.lit(topic).alias("topic"), partition.alias("partition"), F.array(F.col("event_id").cast("bigint")).alias("place"),
+                           key.alias("key"), value.alias("value"), F.col("ts").alias("timestamp"), F.lit(0).alias("left_out"))
+    created = F.date_format("ts", "yyyy-MM-dd'T'HH:mm:ss")
+    posts = of_events(events, "my_test_topic", 3, none, J.encode_json(
+        F.col("user").alias("author"), F.col("event_type").alias("content"), created.alias("created_at")))
+    purchases = of_events(events.where(F.col("event_type") == "purchase"), "purchases", 6, F.col("user"),
+                          J.encode_json("event_id", "user_id", "value"))
+    landed = requests
+    for more in (lines, chat, posts, purchases):
+        landed = landed.unionByName(more, allowMissingColumns=True)
+    return publish_landed(landed, ["orders", "test-topic", "chat-room", "my_test_topic", "purchases"], root)
+
+
 def json_encode(spark: SparkSession, folder: str) -> DataFrame:
     """Each events row as a UTF-8 JSON record value holding all its fields."""
     ev = read_table(spark, folder, "events")
