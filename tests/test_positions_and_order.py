@@ -6,6 +6,7 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
+from tests.helpers import spark_rows
 from topiclake.functions import jsonval as J
 from topiclake.operators import groups as G
 from topiclake.operators.messages import js_member_text
@@ -113,4 +114,13 @@ def test_commit_batches_are_cut_at_the_middle_of_the_time_span(spark, tmp_path,
     sizes, apply = [], G.PositionsTable.apply
     monkeypatch.setattr(G.PositionsTable, "apply", lambda self, rows: (sizes.append(rows.count()), apply(self, rows)))
     assert consumers.commit_positions_merge(spark, str(tmp_path)).first()[3] == 100
-    assert sizes == [3, 1, 4]
+    assert sizes == [3, 1]
+
+
+def test_repeated_commits_change_no_position(spark, sf001, tmp_path):
+    commits = spark.read.parquet(f"{sf001}/group_commits.parquet").select(*[f.split()[0] for f in COMMIT_DDL.split(", ")])
+    table = G.PositionsTable(spark, str(tmp_path))
+    table.apply(commits)
+    once = spark_rows(table.current())
+    table.apply(commits)
+    assert spark_rows(table.current()) == once and len(once) > 3

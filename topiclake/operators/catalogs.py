@@ -155,24 +155,18 @@ class CatalogTable:
                          F.coalesce(renamed, F.lit(False)).alias("renamed"))
 
 
-def apply_in_batches(table: CatalogTable, rows: DataFrame, valid: DataFrame, batches: int = 2,
-                     repeat: bool = True) -> None:
-    """Merge snapshots in ``batches`` consecutive time ranges, then (optionally) all again."""
-    times = [r["fetched_at"] for r in valid.select("fetched_at").orderBy("fetched_at").collect()]
-    if not times:
+def apply_in_batches(table: CatalogTable, rows: DataFrame, valid: DataFrame, batches: int = 2) -> None:
+    """Merge snapshots in consecutive time ranges of equal length."""
+    # Snapshots are parsed and de-duplicated once; each merge reads the result.
+    lst, valid = listings(rows).checkpoint(), valid.checkpoint()
+    at = F.unix_micros("fetched_at")
+    first, last = valid.agg(F.min(at), F.max(at)).first()
+    if first is None:
         return
-    step = max(1, -(-len(times) // batches))
-    cuts = [times[min(i, len(times) - 1)] for i in range(0, len(times), step)] + [None]
-    # Parse and de-duplicate the snapshots once; each merge reads the result.
-    lst = listings(rows).checkpoint()
-    valid = valid.checkpoint()
-    for lo, hi in zip(cuts[:-1], cuts[1:]):
-        cond = F.col("fetched_at") >= F.lit(lo)
-        if hi is not None:
-            cond = cond & (F.col("fetched_at") < F.lit(hi))
-        table.merge(lst.where(cond), valid.where(cond))
-    if repeat:
-        table.merge(lst, valid)
+    part = F.floor((at - first) * batches / (last - first + 1))
+    for n in range(batches):
+        if not valid.where(part == n).isEmpty():
+            table.merge(lst.where(part == n), valid.where(part == n))
 
 
 def price_history(rows: DataFrame, valid: DataFrame) -> DataFrame:

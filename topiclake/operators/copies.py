@@ -32,10 +32,11 @@ def range_digests(log: DataFrame, size: int = RANGE) -> DataFrame:
     return hashed.groupBy(*PLACE, "range").agg(F.count("*").alias("records"), *halves)
 
 
-def _unequal(digests: DataFrame, size: int) -> DataFrame:
-    """Ranges of ``size`` digests whose sums over both logs, the copy's negative, are not all 0."""
+def unequal_ranges(original: DataFrame, copy: DataFrame, size: int = 1) -> DataFrame:
+    """(topic, partition, range) of every ``size`` neighbouring ranges whose digests differ in sum."""
     place = [*PLACE, F.floor(F.col("range") / size).alias("range")]
-    return (digests.groupBy(*place).agg(*[F.sum(c).alias(c) for c in SUMS])
+    negative = copy.select(*PLACE, "range", *[(-F.col(c)).alias(c) for c in SUMS])
+    return (original.unionByName(negative).groupBy(*place).agg(*[F.sum(c).alias(c) for c in SUMS])
             .where(" or ".join(f"{c} <> 0" for c in SUMS)).select(*PLACE, "range"))
 
 
@@ -59,12 +60,13 @@ def copy_differences(original: DataFrame, copy: DataFrame, root: str, size: int
     written below ``root``.
     """
     spark = original.sparkSession
-    digests, ranges = f"{root}/digests", f"{root}/ranges"
-    negative = range_digests(copy, size).select(*PLACE, "range", *[(-F.col(c)).alias(c) for c in SUMS])
-    range_digests(original, size).unionByName(negative).write.parquet(digests)
-    both = spark.read.parquet(digests)
-    _unequal(_only(both, _unequal(both, fan), fan, "range"), 1).write.parquet(ranges)
-    opened = spark.read.parquet(ranges)
+    digests = []
+    for name, log in (("original", original), ("copy", copy)):
+        range_digests(log, size).write.parquet(f"{root}/digests/{name}")
+        digests.append(spark.read.parquet(f"{root}/digests/{name}"))
+    wide = unequal_ranges(*digests, fan)
+    unequal_ranges(*[_only(side, wide, fan, "range") for side in digests]).write.parquet(f"{root}/ranges")
+    opened = spark.read.parquet(f"{root}/ranges")
     if opened.count() <= MOST_SENT:
         opened = F.broadcast(opened)
 

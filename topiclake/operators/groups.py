@@ -265,7 +265,10 @@ class PositionsTable:
     def current(self) -> DataFrame:
         ddl = ("group_id string, topic string, partition int, position bigint, committed_at timestamp, member_id string, "
                "commits bigint")
-        return self._read("rows", ddl).select(*GROUP_PARTITION, "position", "committed_at", "member_id", "commits")
+        rows = self._read("rows", ddl)
+        if rows is None:
+            rows = self.spark.createDataFrame([], ddl)
+        return rows.select(*GROUP_PARTITION, "position", "committed_at", "member_id", "commits")
 
 
 # Reference SQL (DuckDB dialect) for the commit reports; the tests compare.

@@ -156,12 +156,13 @@ def chat_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Join and leave times, offset range and messages received per chat client."""
     log = read_log(spark, folder).where((F.col("topic") == "chat-room") & (F.col("partition") == 0))
     ranges = G.chat_ranges(_commits(spark, folder))
-    recs = log.select("topic", "partition", "offset")
-    pts = ranges.withColumn("topic", F.lit("chat-room")).withColumn("partition", F.lit(0))
-    a = G.count_below(recs, pts, ["topic", "partition"], "offset", "stop_offset", G.OFFSET_CHUNK, "_to_stop")
-    b = G.count_below(recs, a, ["topic", "partition"], "offset", "start_offset", G.OFFSET_CHUNK, "_to_start")
-    return b.select("group_id", "joined_at", "left_at", "start_offset", "stop_offset",
-                    (F.col("_to_stop") - F.col("_to_start")).alias("received"), "commits")
+    # Both ends of all ranges are counted in one pass: records below the stop less those below the start.
+    ends = ranges.select("*", F.lit("chat-room").alias("topic"), F.lit(0).alias("partition"), F.inline(F.array(
+        F.struct(F.col("start_offset").alias("end"), F.lit(-1).alias("sign")), F.struct(F.col("stop_offset"), F.lit(1)))))
+    counted = G.count_below(log.select("topic", "partition", "offset"), ends, ["topic", "partition"], "offset", "end", G.OFFSET_CHUNK, "below")
+    return counted.groupBy("group_id", "joined_at", "left_at", "start_offset", "stop_offset", "commits").agg(
+        F.sum(F.col("sign") * F.col("below")).alias("received")).select(
+        "group_id", "joined_at", "left_at", "start_offset", "stop_offset", "received", "commits")
 
 
 def start_position(spark: SparkSession, folder: str, group: str = "order-tracker", topic: str = "orders",
@@ -282,7 +283,7 @@ def post_clock_skew(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def commit_positions_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert the commit history into a current-positions table, in two batches and once more."""
+    """Upsert the commit history into a current-positions table, in two batches."""
     commits = _commits(spark, folder)
     table = G.PositionsTable(spark, f"{job_dir(spark, 'commit_positions')}")
     at = F.unix_micros("committed_at")
@@ -291,7 +292,6 @@ def commit_positions_merge(spark: SparkSession, folder: str) -> DataFrame:
         t = F.timestamp_micros(F.lit((first + last + 1) // 2))
         table.apply(commits.where(F.col("committed_at") < t))
         table.apply(commits.where(F.col("committed_at") >= t))
-    table.apply(commits)
     return table.current()
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topiclake.operators import profile
+from topiclake.operators.copies import range_digests, unequal_ranges
 from topiclake.operators.jsonprofile import schema_profile
 from topiclake.schemas import ENVELOPE, ENVELOPE_COLUMNS
 from topiclake.session import job_dir
@@ -122,22 +123,22 @@ def partition_keyless(spark: SparkSession, folder: str, n: int = 3) -> DataFrame
 
 
 def publish_compressed(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the log once per codec, read each copy back and compare with the log."""
-    log = read_log(spark, folder)
-    root = job_dir(spark, "publish_compressed")
-    cols = ENVELOPE_COLUMNS
+    """Write the log once per codec, read each copy back and compare with the log.
+
+    Copies are compared by digests of their offset ranges, so no records are moved for it.
+    """
+    log, root = read_log(spark, folder), job_dir(spark, "publish_compressed")
+    range_digests(log).write.parquet(f"{root}/digests")
+    want = spark.read.parquet(f"{root}/digests")
     rows = []
     for codec in CODECS:
         path = f"{root}/{codec}"
-        (log.write.mode("overwrite").option("compression", "uncompressed" if codec == "none" else codec)
+        (log.write.option("compression", "uncompressed" if codec == "none" else codec)
          .partitionBy("topic", "partition").parquet(path))
-        back = spark.read.schema(ENVELOPE).parquet(path).select(*cols)
-        # Multiset equality in one shuffle: every distinct row must occur as
-        # often in the copy as in the log.
-        tagged = log.withColumn("_n", F.lit(1)).unionByName(back.withColumn("_n", F.lit(-1)))
-        diff = tagged.groupBy(*cols).agg(F.sum("_n").alias("_d"), F.sum(F.when(F.col("_n") < 0, 1).otherwise(0)).alias("_c"))
-        r = diff.agg(F.sum("_c").alias("records"), F.sum(F.when(F.col("_d") != 0, 1).otherwise(0)).alias("bad")).first()
-        rows.append((codec, int(r["records"] or 0), (r["bad"] or 0) == 0))
+        found = range_digests(spark.read.schema(ENVELOPE).parquet(path).select(*ENVELOPE_COLUMNS)).persist()
+        records = found.agg(F.coalesce(F.sum("records"), F.lit(0))).first()[0]
+        rows.append((codec, records, unequal_ranges(want, found).isEmpty()))
+        found.unpersist()
     return spark.createDataFrame(rows, "codec string, records bigint, same boolean")
 
 
