@@ -67,17 +67,40 @@ def test_similar_texts_match_all_pairs(spark, texts):
     assert got == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
-def test_contamination_covers_windows_and_short_items(spark):
+@pytest.mark.parametrize("largest_sent", [1 << 20, 0])
+def test_contamination_covers_windows_and_short_items(spark, largest_sent):
     words = [f"v{i}" for i in range(30)]
     items = spark.createDataFrame([(1, " ".join(words[:12])), (2, "Alpha, beta!"), (3, None), (4, "?!"), (2, "ÉTÉ x")], "item_id bigint, text string")
     docs = table(spark, [None, "", "x " + "-".join(words[:11]) + " y", " ".join(words[:9]), "so ALPHA beta", "été x", "ÉTÉ X"])
-    found = find_contamination(docs, items)
+    found = find_contamination(docs, items, largest_sent=largest_sent)
     got = {r.doc_id: (r.n_words, r.hits, r["items"], r.contaminated) for r in found.collect()}
     assert got == {0: (0, [], [], False), 1: (0, [], [], False), 2: (13, list(range(2, 13)), ["1"], True), 3: (9, [], [], False),
                    4: (3, [2, 3], ["2"], True), 5: (2, [], [], False), 6: (2, [1, 2], ["2"], True)}
     assert {r.doc_id: r.text for r in remove_spans(docs, found).collect()}[2] == "x y"
 
 
+@pytest.mark.parametrize("largest_sent", [1 << 20, 0])
+def test_contamination_matches_a_scan_of_all_windows(spark, texts, largest_sent):
+    split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
+    passages = [(n, " ".join(texts[k].split()[at:at + size])) for n, (k, at, size) in enumerate(
+        [(6, 0, 40), (6, 30, 11), (10, 25, 10), (5, 0, 2), (12, 3, 4), (-1, 500, 90)])]
+    items = spark.createDataFrame([*passages, (3, texts[6]), (None, "one")], "item_id bigint, text string")
+    windows = set()
+    for item, text in [*passages, (3, texts[6]), (None, "one")]:
+        words = split(text)
+        size = min(10, len(words))
+        windows |= {(item, tuple(words[i:i + size])) for i in range(len(words) - size + 1)}
+    got = {r.doc_id: r for r in find_contamination(table(spark, texts), items, largest_sent=largest_sent).collect()}
+    for i, text in enumerate(texts):
+        words, hit, found = split(text), set(), set()
+        for item, window in windows:
+            for at in range(len(words) - len(window) + 1):
+                if words[at] == window[0] and tuple(words[at:at + len(window)]) == window:
+                    hit |= set(range(at + 1, at + len(window) + 1))
+                    found |= {str(item)} - {"None"}
+        assert (got[i].n_words, got[i].hits, got[i]["items"]) == (len(words), sorted(hit), sorted(found))
+
+
 def test_models_learn_and_score_empty_texts(spark):
     good, bad = "plain words about many things number {} here", "awful AWFUL !!! $$$ {} awful"
     docs = table(spark, [None, "", *[(bad if i % 4 == 0 else good).format(i) for i in range(400)]])

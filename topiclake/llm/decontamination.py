@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from topiclake.llm.tables import written
+
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-LARGEST_BENCHMARK = 64 << 20
+LARGEST_SENT = 64 << 20  # bytes of windows that are sent to every task
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -46,7 +48,7 @@ def benchmark_windows(benchmark: DataFrame, item: str = "item_id", text: str = "
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
-                       item: str = "item_id", n: int = 10) -> DataFrame:
+                       item: str = "item_id", n: int = 10, largest_sent: int = LARGEST_SENT) -> DataFrame:
     """Per document: its words, the words hit by a benchmark window, and the items found.
 
     Words are runs of letters, digits and characters beyond ASCII, with A-Z in lower case. A
@@ -54,22 +56,27 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, key: str = "d
     reported. Returns (key, n_words, n_hit, n_items, items, hits, contaminated), one row per
     document, where ``hits`` lists the covered word numbers from 1.
 
-    The windows are sent to every task, so the benchmark may hold 64 MB of text at most.
+    The benchmark's windows are sent to every task if they hold at most ``largest_sent`` bytes.
+    Those of a larger benchmark are joined with the windows of all texts in a shuffle.
     """
-    size = benchmark.agg(F.coalesce(F.sum(F.octet_length(text)), F.lit(0))).first()[0]
-    if size > LARGEST_BENCHMARK:
-        raise ValueError(f"the benchmark holds {size} bytes of text; at most {LARGEST_BENCHMARK} can be sent to all tasks")
-    windows = benchmark_windows(benchmark, item, text, n)
-    found = windows.select("len", "marker").distinct().collect()
-    lengths, markers = sorted({r[0] for r in found}), sorted({r[1] for r in found})
-    marked = F.arrays_overlap("w", F.lit(markers)) if markers else F.lit(False)
+    windows = written(benchmark_windows(benchmark, item, text, n), "benchmark_windows")
+    lengths = sorted(r[0] for r in windows.select("len").distinct().collect())
+    sent = windows.agg(F.coalesce(F.sum(F.octet_length("window")), F.lit(0))).first()[0] <= largest_sent
+    marked, known, window = F.lit(True), windows.drop("marker"), F.col("x.window")
+    if sent:
+        known = F.broadcast(known)
+        markers = sorted(r[0] for r in windows.select("marker").distinct().collect())
+        marked = F.arrays_overlap("w", F.lit(markers)) if markers else F.lit(False)
+    else:
+        # Texts without windows are spread over all tasks by a window that no benchmark holds.
+        window = F.coalesce(window, F.concat(F.lit("\0"), F.col("r").cast("string")))
     none = F.array().cast("array<struct<pos:int,len:int,window:string>>")
     scanned = F.flatten(F.array(*[_windows(F.col("w"), F.lit(k)) for k in lengths])) if lengths else none
     rows = (documents.select(F.col(key).alias("k"), F.monotonically_increasing_id().alias("r"), _words(F.col(text)).alias("w"))
             .select("k", "r", F.size("w").cast("bigint").alias("n_words"),
                     F.explode_outer(F.when(marked, scanned)).alias("x"))
-            .select("k", "r", "n_words", "x.pos", "x.window"))
-    hits = rows.join(F.broadcast(windows.drop("marker")), "window", "left")
+            .select("k", "r", "n_words", "x.pos", window.alias("window")))
+    hits = rows.join(known, "window", "left")
     covered = F.array_sort(F.array_distinct(F.flatten(F.transform(
         "h", lambda x: F.sequence(x["pos"], x["pos"] + x["len"] - 1)))))
     return (hits.groupBy("k", "r", "n_words")
