@@ -22,6 +22,7 @@ from topiclake.operators.messages import (classify, consumed_purchase_line, deco
 from topiclake.operators.migration import migrate_log
 from topiclake.operators.ordered import number_rows
 from topiclake.operators.profile import OFFSET_CHUNK, deduplicated
+from topiclake.operators.repartition import repartition_topic
 from topiclake.schemas import COMMIT_DDL, FOOD_ORDER, ORDER, POST, TOPIC_SCHEMAS
 from topiclake.session import job_dir
 from topiclake.sources.tables import path_exists, read_log, read_table
@@ -157,8 +158,8 @@ def chat_sessions(spark: SparkSession, folder: str) -> DataFrame:
     log = read_log(spark, folder).where((F.col("topic") == "chat-room") & (F.col("partition") == 0))
     ranges = G.chat_ranges(_commits(spark, folder))
     # Both ends of all ranges are counted in one pass: records below the stop less those below the start.
-    ends = ranges.select("*", F.lit("chat-room").alias("topic"), F.lit(0).alias("partition"), F.inline(F.array(
-        F.struct(F.col("start_offset").alias("end"), F.lit(-1).alias("sign")), F.struct(F.col("stop_offset"), F.lit(1)))))
+    ends = ranges.select("*", F.lit("chat-room").alias("topic"), F.lit(0).alias("partition"), F.inline(F.array(*[
+        F.struct(F.col(end).alias("end"), F.lit(sign).alias("sign")) for end, sign in (("start_offset", -1), ("stop_offset", 1))])))
     counted = G.count_below(log.select("topic", "partition", "offset"), ends, ["topic", "partition"], "offset", "end", G.OFFSET_CHUNK, "below")
     return counted.groupBy("group_id", "joined_at", "left_at", "start_offset", "stop_offset", "commits").agg(
         F.sum(F.col("sign") * F.col("below")).alias("received")).select(
@@ -333,3 +334,10 @@ def consume_delay(spark: SparkSession, folder: str) -> DataFrame:
 def log_migrate(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """The log moved to a new store below ``root`` without retried copies, with all groups' positions."""
     return migrate_log(read_log(spark, folder), _commits(spark, folder), root or job_dir(spark, "log_migrate"))
+
+
+def topic_repartition(spark: SparkSession, folder: str, topic: str = "purchases", partitions: int = 12,
+                      root: str | None = None) -> DataFrame:
+    """A topic spread over more partitions, each key's records in order and no group skipping any."""
+    return repartition_topic(read_log(spark, folder), _commits(spark, folder), topic, partitions,
+                             root or job_dir(spark, "topic_repartition"))
