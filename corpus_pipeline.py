@@ -73,8 +73,11 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn every text into piece ids, by one sampled segmentation."""
-    return encode_samples(docs, vocabulary(), k=1)
+    """Turn every text into piece ids, by two different sampled segmentations with their weights.
+
+    A model then sees the same text cut in more than one way. Texts with only one way to cut them have one row.
+    """
+    return encode_samples(docs, vocabulary(), k=2)
 
 
 STAGES = [

@@ -1,6 +1,8 @@
 """Stages of the corpus pipeline on small rows; all texts are made up for the tests."""
 
-from corpus_pipeline import known_language, one_of_each_group, without_benchmarks, without_repeats
+from corpus_pipeline import encoded, known_language, one_of_each_group, without_benchmarks, without_repeats
+from topiclake.llm.queries import vocabulary
+from topiclake.llm.segmentation import decode
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -45,3 +47,12 @@ def test_rows_without_an_id_are_judged_like_others(spark, tmp_path):
         docs = spark.createDataFrame(stage(spark, docs, str(tmp_path)).collect(), SCHEMA)
     assert kept(docs.where("doc_id is not null")) == [(False, 1, words("a")), (False, 2, shared)]
     assert {r.text for r in docs.where("doc_id is null").collect()} == {words("b"), own}
+
+
+def test_every_text_is_encoded_in_two_different_ways(spark):
+    texts = {1: words("a", 20), 2: "an example", 3: None}
+    rows = encoded(spark, corpus(spark, list(texts.items())), "")
+    found = {(r.doc_id, r["sample"]): tuple(r.ids) for r in rows.collect()}
+    assert sorted(found) == [(1, 0), (1, 1), (2, 0), (2, 1), (3, 0)]
+    assert found[1, 0] != found[1, 1] and found[2, 0] != found[2, 1]
+    assert all(r.text == (texts[r.doc_id] or "") for r in decode(rows, vocabulary()).collect())
