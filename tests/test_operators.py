@@ -144,6 +144,16 @@ def test_send_chains_with_dangling_links_and_loops(spark):
     assert [got[a] for a in (21, 25, 22, 23, 26, 27)] == [(21, depth, 6) for depth in range(6)]
 
 
+def test_only_retries_look_for_their_parents(spark):
+    """Attempts without a link would all meet in one task of a join."""
+    rows = [(i, None) for i in range(50)] + [(50, 3), (50, 3), (51, 50), (52, 99), (53, 53)]
+    log = spark.createDataFrame(rows, "attempt_id bigint, retry_of bigint")
+    assert sorted(map(tuple, sends._parents(log).collect())) == [(50, 3), (51, 50)]
+    got = {r["attempt_id"]: tuple(r)[1:] for r in sends.chains(log).collect()}
+    want = {i: (i, 0, 1) for i in range(54)} | {3: (3, 0, 3), 50: (3, 1, 3), 51: (3, 2, 3)}
+    assert got == want
+
+
 def test_metrics_parse_edge_cases(spark):
     # A made-up scrape body in the exposition format.
     body = "\n".join([

@@ -1,10 +1,11 @@
 """Producer attempts: retry chains, delivery checks and outcome summaries.
 
 ``retry_of`` links form chains of attempts.  Roots are found by pointer
-jumping: each round joins the attempt table with itself so every attempt
+jumping: each round joins the retries with themselves so every attempt
 points twice as far up its chain, so a chain of length L resolves in about
-log2(L) rounds.  Only attempts with a parent take part in the rounds, and
-each round's table is checkpointed to keep lineage short.
+log2(L) rounds.  Most attempts are neither retried nor retries; they take no
+part in that, and only their ids are read to complete the result.  Each
+round's table is checkpointed to keep lineage short.
 """
 
 from __future__ import annotations
@@ -23,27 +24,21 @@ def distinct_attempts(send_log: DataFrame) -> DataFrame:
     return send_log.dropDuplicates(["attempt_id"])
 
 
-def _parents(att: DataFrame) -> DataFrame:
-    ids = att.select(F.col("attempt_id").alias("_pid"))
-    # A link to an attempt missing from the log, or to itself, ends the chain.
-    return (att.select("attempt_id", "retry_of")
-            .join(ids, F.col("retry_of") == F.col("_pid"), "left")
-            .select("attempt_id", F.when(F.col("_pid").isNotNull() & (F.col("retry_of") != F.col("attempt_id")),
-                                         F.col("retry_of")).alias("parent")))
+def _parents(send_log: DataFrame) -> DataFrame:
+    """(attempt_id, parent) of every retry whose parent is in the log and not the retry itself.
 
+    Attempts without a link stay out of the join, which would deal all of them to one task.
+    """
+    asked = (send_log.where(F.col("retry_of").isNotNull() & (F.col("retry_of") != F.col("attempt_id")))
+             .select("attempt_id", "retry_of").dropDuplicates(["attempt_id"]))
+    # Ids take far more memory than their compressed files, so they must not be sent to every task.
+    ids = send_log.select(F.col("attempt_id").alias("retry_of")).hint("merge")
+    return asked.join(ids, "retry_of", "left_semi").select("attempt_id", F.col("retry_of").alias("parent")).checkpoint()
 
-def _jump(links: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """(attempt_id, parent) -> (attempt_id, root, depth, resolved).
 
-    Attempts without a parent are roots of their own chains and take no part
-    in the rounds; only the retries (usually a small share of attempts) are
-    joined with each other, so each round shuffles just those.
-    """
-    roots = links.where(F.col("parent").isNull()).select(
-        "attempt_id", F.col("attempt_id").alias("root"), F.lit(0).cast("long").alias("depth"),
-        F.lit(True).alias("resolved"))
-    state = links.where(F.col("parent").isNotNull()).select(
-        "attempt_id", F.col("parent").alias("jump"), F.lit(1).cast("long").alias("depth"))
+def _jump(links: DataFrame, max_rounds: int = 64) -> DataFrame:
+    """(attempt_id, parent) of retries -> (attempt_id, root, depth, resolved)."""
+    state = links.select("attempt_id", F.col("parent").alias("jump"), F.lit(1).cast("long").alias("depth"))
     unresolved_before = None
     for _ in range(max_rounds):
         # A jump target missing from the retries is a root, which ends the chain.
@@ -56,8 +51,7 @@ def _jump(links: DataFrame, max_rounds: int = 64) -> DataFrame:
         unresolved = nxt.where(~F.col("_stable")).count()
         state = nxt.drop("_stable")
         if unresolved == 0 or unresolved == unresolved_before:
-            return roots.unionByName(nxt.select("attempt_id", F.col("jump").alias("root"), "depth",
-                                                F.col("_stable").alias("resolved")))
+            return nxt.select("attempt_id", F.col("jump").alias("root"), "depth", F.col("_stable").alias("resolved"))
         unresolved_before = unresolved
     raise RuntimeError("retry chains did not resolve")
 
@@ -68,14 +62,16 @@ def chains(send_log: DataFrame) -> DataFrame:
     In a loop of retry_of the link of the smallest attempt_id does not count,
     so a loop and all that leads into it have that attempt as their root.
     """
-    return _chains_of(distinct_attempts(send_log))
-
-
-def _chains_of(att: DataFrame) -> DataFrame:
-    jumped = _resolve(att)
-    sizes = jumped.groupBy("root").agg(F.count(F.lit(1)).alias("chain_size"))
-    return jumped.join(sizes, "root").select("attempt_id", F.col("root").alias("root_attempt_id"),
-                                             F.col("depth").cast("int"), "chain_size")
+    retries = _resolve(send_log)
+    sizes = retries.groupBy("root").agg((F.count(F.lit(1)) + 1).alias("chain_size"))
+    roots = sizes.select(F.col("root").alias("attempt_id"), "root", F.lit(0).cast("long").alias("depth"), "chain_size")
+    known = retries.join(sizes, "root").select(*roots.columns).unionByName(roots)
+    # All other attempts are chains of their own. One grouping adds them and drops repeated rows.
+    found = (send_log.select("attempt_id").unionByName(known, allowMissingColumns=True)
+             .groupBy("attempt_id").agg(*[F.max(c).alias(c) for c in ("root", "depth", "chain_size")]))
+    return found.select("attempt_id", F.coalesce("root", "attempt_id").alias("root_attempt_id"),
+                        F.coalesce("depth", F.lit(0)).cast("int").alias("depth"),
+                        F.coalesce("chain_size", F.lit(1)).cast("long").alias("chain_size"))
 
 
 def _loop_heads(links: DataFrame) -> DataFrame:
@@ -92,39 +88,45 @@ def _loop_heads(links: DataFrame) -> DataFrame:
     return state.where("low = attempt_id").join(inside, "attempt_id").select("attempt_id")
 
 
-def _resolve(att: DataFrame) -> DataFrame:
-    """(attempt_id, root, depth, resolved) of distinct attempts, loops cut."""
-    links = _parents(att)
+def _resolve(send_log: DataFrame) -> DataFrame:
+    """(attempt_id, root, depth) of all attempts that are not roots themselves, loops cut."""
+    links = _parents(send_log)
     jumped = _jump(links)
     looped = jumped.where(~F.col("resolved")).select("attempt_id")
     if not looped.isEmpty():
-        heads = _loop_heads(links.join(looped, "attempt_id")).withColumn("_head", F.lit(True))
-        links = links.join(heads, "attempt_id", "left").select(
-            "attempt_id", F.when(F.col("_head").isNull(), F.col("parent")).alias("parent"))
-        jumped = _jump(links)
-    return jumped
+        jumped = _jump(links.join(_loop_heads(links.join(looped, "attempt_id")), "attempt_id", "left_anti"))
+    return jumped.drop("resolved")
 
 
-def with_roots(send_log: DataFrame) -> DataFrame:
+def _rooted(attempts: DataFrame, retries: DataFrame) -> DataFrame:
+    """Add root_attempt_id, given the roots of all attempts that are not roots themselves."""
+    return (attempts.join(retries.select("attempt_id", "root"), "attempt_id", "left")
+            .withColumn("root_attempt_id", F.coalesce("root", "attempt_id")).drop("root"))
+
+
+def with_roots(send_log: DataFrame, retries: DataFrame | None = None) -> DataFrame:
     att = distinct_attempts(send_log)
-    ch = _resolve(att).select("attempt_id", F.col("root").alias("root_attempt_id"))
     roots = att.select(F.col("attempt_id").alias("root_attempt_id"), F.col("client_id").alias("root_client"),
                        F.col("topic").alias("root_topic"))
-    return att.join(ch, "attempt_id").join(roots, "root_attempt_id")
+    return _rooted(att, _resolve(send_log) if retries is None else retries).join(roots, "root_attempt_id")
+
 
+def delivered_chains(send_log: DataFrame, retries: DataFrame, log: DataFrame) -> DataFrame:
+    """Roots of chains with an acknowledged attempt whose record is stored.
 
-def delivered_chains(attempts: DataFrame, log: DataFrame) -> DataFrame:
-    """Roots of chains with an acknowledged attempt whose record is stored."""
-    acked = attempts.where(F.col("error").isNull() & F.col("partition").isNotNull() & F.col("offset").isNotNull())
+    Keys and values are only compared at their place in the log; roots are looked up by id.
+    """
+    acked = send_log.where(F.col("error").isNull() & F.col("partition").isNotNull() & F.col("offset").isNotNull())
     stored = log.select("topic", "partition", "offset", F.col("key").alias("_k"), F.col("value").alias("_v"))
     hit = (acked.join(stored, ["topic", "partition", "offset"])
            .where(F.col("key").eqNullSafe(F.col("_k")) & F.col("value").eqNullSafe(F.col("_v"))))
-    return hit.select("root_attempt_id").distinct()
+    return _rooted(hit.select("attempt_id"), retries).select("root_attempt_id").distinct()
 
 
 def delivery_audit(send_log: DataFrame, log: DataFrame) -> DataFrame:
-    att = with_roots(send_log)
-    done = delivered_chains(att, log)
+    retries = _resolve(send_log)
+    att = with_roots(send_log, retries)
+    done = delivered_chains(send_log, retries, log)
     last = F.struct("sent_at", "attempt_id")
     return (att.join(done, "root_attempt_id", "left_anti").groupBy("root_attempt_id").agg(
         F.first("root_client").alias("client_id"), F.first("root_topic").alias("topic"),
@@ -133,10 +135,10 @@ def delivery_audit(send_log: DataFrame, log: DataFrame) -> DataFrame:
 
 def undelivered_messages(send_log: DataFrame, log: DataFrame) -> DataFrame:
     """(root_attempt_id, topic, key, value): the first attempts of all undelivered chains."""
-    att = with_roots(send_log)
-    return (att.where(F.col("attempt_id") == F.col("root_attempt_id"))
-            .join(delivered_chains(att, log), "root_attempt_id", "left_anti")
-            .select("root_attempt_id", "topic", "key", "value"))
+    retries = _resolve(send_log)
+    settled = retries.select(F.col("attempt_id").alias("root_attempt_id")).unionByName(delivered_chains(send_log, retries, log))
+    return (send_log.select(F.col("attempt_id").alias("root_attempt_id"), "topic", "key", "value")
+            .join(settled, "root_attempt_id", "left_anti").dropDuplicates(["root_attempt_id"]))
 
 
 def send_again(messages: DataFrame, store: TopicStore, sent_at: dt.datetime) -> DataFrame:
