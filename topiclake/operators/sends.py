@@ -148,9 +148,9 @@ def send_again(messages: DataFrame, store: TopicStore, sent_at: dt.datetime) ->
     CRC-32; messages without a key are spread. Offsets go on after the stored ones in the order of
     root_attempt_id. Returns the appended records as stored, with root_attempt_id.
     """
-    log = store.read()
-    widths = log.groupBy("topic").agg((F.max("partition") + 1).alias("width"))
-    ends = log.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end")).checkpoint()
+    messages = messages.checkpoint()  # numbering reads them more than once
+    ends = store.read().groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end")).checkpoint()
+    widths = ends.groupBy("topic").agg((F.max("partition") + 1).alias("width"))
     width = F.coalesce("width", F.lit(1))
     chosen = F.when(F.col("key").isNotNull(), F.pmod(F.crc32("key"), width)).otherwise(F.pmod(F.xxhash64("root_attempt_id"), width))
     placed = messages.join(widths, "topic", "left").withColumn("partition", chosen.cast("int"))
