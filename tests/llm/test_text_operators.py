@@ -6,6 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from topiclake.llm import jaccard
 from topiclake.llm.decontamination import find_contamination, remove_spans
 from topiclake.llm.jaccard import join_similar
 from topiclake.llm.language import identify_language
@@ -67,6 +68,36 @@ def test_similar_texts_match_all_pairs(spark, texts):
     assert got == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_shingle_matrix_finds_all_links_by_itself(spark, texts, monkeypatch):
+    draw = random.Random(6)
+    for n in (3, 7, 12, 40, 90):
+        base = [f"v{draw.randrange(300)}" for _ in range(n)]
+        for edits in range(5):
+            copy = list(base)
+            for _ in range(edits):
+                copy[draw.randrange(n)] = f"u{draw.randrange(300)}"
+            texts = [*texts, " ".join(copy), " ".join([*copy, "end"])]
+    groups = lambda: {r.doc_id: r.component_id for r in join_similar(table(spark, texts)).collect()}
+    usual = groups()
+    monkeypatch.setattr(jaccard, "_links", lambda pairs, sets, percent: pairs.select("a", "b").limit(0))
+    assert groups() == usual
+    assert len(set(usual.values())) < len(texts) - 20
+
+
+def test_a_common_passage_brings_no_texts_together(spark, monkeypatch):
+    passage = " ".join(f"p{i}" for i in range(30))
+    texts = [" ".join([passage, *(f"own{k}_{i}" for i in range(20))]) for k in range(150)]
+    opened, compare = [], jaccard._group_links
+
+    def counted(asked, *others):
+        opened.append(asked.count())
+        return compare(asked, *others)
+
+    monkeypatch.setattr(jaccard, "_group_links", counted)
+    assert all(r.doc_id == r.component_id for r in join_similar(table(spark, texts)).collect())
+    assert opened == [0]
+
+
 @pytest.mark.parametrize("largest_sent", [1 << 20, 0])
 def test_contamination_covers_windows_and_short_items(spark, largest_sent):
     words = [f"v{i}" for i in range(30)]
